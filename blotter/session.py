@@ -2,24 +2,30 @@
 
 Every write goes below the shared folder the cluster names in ``spark.checkpoint.dir``
 (or the folder set with ``SparkContext.setCheckpointDir``), so that the files survive the
-loss of any executor and every node can read them back.
+loss of any executor and every node can read them back. Only a local-mode session
+without that setting gets a fresh scratch folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by the session; raises when none is configured."""
+    """The shared folder named by the session.
+
+    On a cluster the setting is required. A local-mode session (one machine) without it
+    gets a new scratch folder, registered as its checkpoint folder."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs that write tables need a shared folder"
-        )
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set: jobs that write tables need a shared folder")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
