@@ -499,3 +499,64 @@ def ingest_incident_csv(spark: SparkSession, root: str) -> DataFrame:
     that cannot be read, write both tables and return the conformed one."""
     report = ingest_exports(spark, export_lines(spark, root), fresh_path(spark, "incident-ingest"))
     return read_accepted(spark, report.path)
+
+
+# --- CSV reading with inferred column types ------------------------------------------
+
+# Candidate types tried in order, narrowest first; a column takes the first type every
+# non-null value converts to, else stays text.
+INFERRED_TYPES = ("int", "bigint", "double", "boolean")
+
+
+def infer_column_types(df: DataFrame, columns: list[str]) -> dict[str, str]:
+    """One aggregation pass counting, per column and candidate type, the non-null values
+    that do not convert; returns the chosen type of every column. Only these counts (one
+    row) reach the driver."""
+    aggs = []
+    for i, c in enumerate(columns):
+        v = F.col(c)
+        for t in INFERRED_TYPES:
+            converted = F.lower(strip_ws(v)).isin("true", "false") if t == "boolean" else v.try_cast(t).isNotNull()
+            aggs.append(F.count_if(v.isNotNull() & ~converted).alias(f"{i}:{t}"))
+    misses = df.agg(*aggs).first().asDict()
+    chosen = {}
+    for i, c in enumerate(columns):
+        chosen[c] = next((t for t in INFERRED_TYPES if misses[f"{i}:{t}"] == 0), "string")
+    return chosen
+
+
+def apply_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Convert text columns to their inferred types."""
+    out = []
+    for c in df.columns:
+        t = types.get(c)
+        if t is None or t == "string":
+            out.append(F.col(c))
+        elif t == "boolean":
+            out.append(parse_flag(c).alias(c))
+        else:
+            out.append(F.col(c).try_cast(t).alias(c))
+    return df.select(*out)
+
+
+def scan_csv_inferred(spark: SparkSession, root: str) -> DataFrame:
+    """Read the full exports as CSV with a header row and inferred column types, as
+    ``spark.read.csv(header=True, inferSchema=True)`` would: columns are named by the
+    header, found by name in each file, and typed by a separate inference pass."""
+    lines = of_layout(export_lines(spark, root), FULL)
+    first_header = (
+        lines.filter(F.col("line_no") == 0)
+        .orderBy("file_name")
+        .select(F.transform(csv_tokens(drop_trailing_cr("line")), lambda t: strip_ws(csv_value(t))).alias("names"))
+        .first()
+    )
+    if first_header is None:
+        return spark.createDataFrame([], "source_file string, line_no bigint")
+    names = list(first_header["names"])
+    recs = well_formed(csv_records(lines, {f"c{i}": n for i, n in enumerate(names)}))
+    text = recs.select(
+        F.col("file_name").alias("source_file"),
+        "line_no",
+        *[csv_value_or_null(token_at(F.col(f"pos_c{i}"))).alias(n) for i, n in enumerate(names)],
+    )
+    return apply_types(text, infer_column_types(text, names))

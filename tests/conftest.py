@@ -43,3 +43,9 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return f"{data_dir()}/odd"
+
+
+def pytest_configure(config):
+    import sys
+
+    sys.path.insert(0, os.path.dirname(__file__))
