@@ -12,7 +12,7 @@ def stream_path(spark: SparkSession, path: str) -> str:
 
     A folder is used as it is. The file source needs a folder as its base, so a table
     held in a single file is addressed by a glob that matches exactly that file."""
-    files = spark.read.parquet(path).inputFiles()
+    files = spark.read.schema(LINES_SCHEMA).parquet(path).inputFiles()
     name = path.rstrip("/").rsplit("/", 1)[-1]
     if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
         base = path.rstrip("/")
