@@ -104,3 +104,17 @@ def test_inferred_scan_types_columns(spark, sf001):
     assert types["Primary Type"] == "string"
     assert types["Latitude"] == "double"
     assert df.count() > 0
+
+
+def test_csv_file_readers(spark):
+    from blotter.sources.csv_files import read_csv_columns, read_csv_inferred
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(f"{folder}/filtered-001.csv", "w") as f:
+        f.write('ID,Date,Primary Type,Arrest\n1,03/04/2020 01:05:00 PM,"say ""hi"", ok",true\n2,x,THEFT,false\n')
+    typed = read_csv_inferred(spark, folder)
+    assert dict(typed.dtypes)["ID"] == "int" and dict(typed.dtypes)["Arrest"] == "boolean"
+    rows = read_csv_columns(spark, folder, ["Primary Type", "ID"]).collect()
+    assert [tuple(r) for r in rows] == [('say "hi", ok', "1"), ("THEFT", "2")]
+    with pytest.raises(ValueError, match="Location"):
+        read_csv_columns(spark, folder, ["Location Description"])

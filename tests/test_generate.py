@@ -1,0 +1,29 @@
+"""The sample generator: partition-independent rows and the intended distributions."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from blotter.functions.timestamps import parse_us_timestamp
+from blotter.sources.generate import CRIME_TYPES, generate_incidents
+
+
+def test_rows_do_not_depend_on_partitioning(spark):
+    a = generate_incidents(spark, 2000, seed=42, partitions=1)
+    b = generate_incidents(spark, 2000, seed=42, partitions=7)
+    assert a.exceptAll(b).count() == 0 and a.count() == 2000
+
+
+def test_distributions(spark):
+    n = 40_000
+    df = generate_incidents(spark, n, seed=42).cache()
+    shares = {r.primary_type: r["count"] / n for r in df.groupBy("primary_type").count().collect()}
+    total_weight = sum(w for _, w in CRIME_TYPES)
+    for name, weight in CRIME_TYPES:
+        assert abs(shares[name] - weight / total_weight) < 0.01
+    rates = {r.primary_type: r.rate for r in df.groupBy("primary_type").agg(F.avg(F.col("arrest").cast("double")).alias("rate")).collect()}
+    assert abs(rates["NARCOTICS"] - 0.70) < 0.04 and abs(rates["THEFT"] - 0.10) < 0.02
+    parsed = df.select(parse_us_timestamp("date_text").alias("ts"), "year")
+    assert parsed.filter(F.col("ts").isNull() | (F.year("ts") != F.col("year"))).count() == 0
+    assert df.agg(F.min("district"), F.max("district")).first() == (1, 25)
+    df.unpersist()
