@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from blotter.functions.text import _col
 
-# One delimiter followed by one field: a quoted value ("" escapes a quote) or an unquoted run.
-CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# One delimiter followed by one field: a quoted value ("" escapes a quote; written as an
+# unrolled loop so long quoted values do not backtrack) or an unquoted run.
+CSV_FIELD_PATTERN = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
 
 
 def csv_tokens(line: str | Column) -> Column:

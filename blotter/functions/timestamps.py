@@ -14,21 +14,25 @@ US_DATETIME_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}:\d{1,2} [AaPp][Mm
 def parse_us_timestamp(c: str | Column) -> Column:
     """Parse ``M/D/YYYY h:m:s AM|PM`` into a zone-free timestamp; anything else is null.
 
-    The shape is checked with one regular expression, the parts are cut with a split and
-    the calendar check (no 30 February) is left to ``try_make_timestamp_ntz``. Building
-    a TIMESTAMP_NTZ means no session time zone takes part, so 02:30 on a
-    daylight-saving day stays 02:30.
+    The shape is checked with one regular expression, only matching text is cut with one
+    split, and the calendar check (no 30 February) is left to ``try_make_timestamp_ntz``.
+    Invalid pieces become null arguments instead of CASE branches, so the split is a
+    common subexpression evaluated once per row. Building a TIMESTAMP_NTZ means no
+    session time zone takes part: 02:30 on a daylight-saving day stays 02:30.
     """
     text = _col(c)
-    parts = F.split(text, "[/ :]")
+    # Only text of the right shape is split, so every piece converted is a number.
+    parts = F.split(F.when(text.rlike(US_DATETIME_PATTERN), text), "[/ :]")
 
     def part(i: int) -> Column:
         return F.get(parts, i).try_cast("int")
 
-    hour12, minute, second = part(3), part(4), part(5)
-    hour24 = hour12 % 12 + F.when(F.upper(F.get(parts, 6)) == "PM", 12).otherwise(0)
-    valid = text.rlike(US_DATETIME_PATTERN) & hour12.between(1, 12) & minute.between(0, 59) & second.between(0, 59)
-    return F.when(valid, F.try_make_timestamp_ntz(part(2), part(0), part(1), hour24, minute, second))
+    hour12, second = part(3), part(5)
+    pm = F.when(F.upper(F.get(parts, 6)) == "PM", 12).otherwise(0)
+    year = part(2)
+    hour24 = F.when(hour12.between(1, 12), hour12 % 12 + pm)
+    # make_timestamp reads second 60 as the next minute; a text with 60 seconds is invalid.
+    return F.try_make_timestamp_ntz(year, part(0), part(1), hour24, part(4), F.when(second < 60, second))
 
 
 def format_us_timestamp(c: str | Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.csvline import csv_tokens, csv_value, csv_value_or_null
 from blotter.functions.flags import parse_flag
+from blotter.functions.numbers import NUMBER_PATTERN, to_double, to_integer
 from blotter.functions.text import drop_trailing_cr, strip_ws, upper_full
 from blotter.functions.timestamps import parse_us_timestamp, year_token
 from blotter.operators.counts import count_by, ranked_top_k
@@ -402,7 +403,7 @@ def classify_export_records(lines: DataFrame) -> DataFrame:
         *[value_at(F.col(f"pos_{alias}")).alias(f"_{alias}") for alias in INCIDENT_HEADERS],
     )
     # Stage 2: the accept decision.
-    decided = raw.withColumn("_id", F.col("_id").try_cast("long")).withColumn(
+    decided = raw.withColumn("_id", to_integer("_id", "bigint")).withColumn(
         "_accepted", F.col("_width_ok") & F.col("_id").isNotNull()
     )
 
@@ -422,8 +423,8 @@ def classify_export_records(lines: DataFrame) -> DataFrame:
         typed(text("location"), "location"),
         typed(parse_flag("_arrest"), "arrest"),
         typed(parse_flag("_domestic"), "domestic"),
-        typed(F.col("_district").try_cast("int"), "district"),
-        typed(F.col("_year").try_cast("int"), "year"),
+        typed(to_integer("_district"), "district"),
+        typed(to_integer("_year"), "year"),
         F.when(~F.col("_width_ok"), "field_count").when(F.col("_id").isNull(), "bad_id").alias("reason"),
         F.when(~F.col("_accepted"), F.col("line")).alias("line"),
         F.when(F.col("_accepted"), "accepted").otherwise("rejected").alias("status"),
@@ -503,25 +504,35 @@ def ingest_incident_csv(spark: SparkSession, root: str) -> DataFrame:
 
 # --- CSV reading with inferred column types ------------------------------------------
 
-# Candidate types tried in order, narrowest first; a column takes the first type every
-# non-null value converts to, else stays text.
+# Candidate types, narrowest first; a column takes the first type every non-null value
+# converts to, else stays text. Each value gets a bit mask of the types it fits and the
+# masks of a column are combined with bit_and.
 INFERRED_TYPES = ("int", "bigint", "double", "boolean")
 
 
+def type_mask(v) -> "F.Column":
+    """Bit i set when the text converts to INFERRED_TYPES[i]; all bits for null."""
+    bits = [
+        F.when(to_integer(v, "int").isNotNull(), 1).otherwise(0),
+        F.when(to_integer(v, "bigint").isNotNull(), 2).otherwise(0),
+        F.when(v.rlike(NUMBER_PATTERN), 4).otherwise(0),
+        F.when(F.lower(strip_ws(v)).isin("true", "false"), 8).otherwise(0),
+    ]
+    return F.when(v.isNull(), 15).otherwise(bits[0] + bits[1] + bits[2] + bits[3])
+
+
 def infer_column_types(df: DataFrame, columns: list[str]) -> dict[str, str]:
-    """One aggregation pass counting, per column and candidate type, the non-null values
-    that do not convert; returns the chosen type of every column. Only these counts (one
-    row) reach the driver."""
-    aggs = []
-    for i, c in enumerate(columns):
-        v = F.col(c)
-        for t in INFERRED_TYPES:
-            converted = F.lower(strip_ws(v)).isin("true", "false") if t == "boolean" else v.try_cast(t).isNotNull()
-            aggs.append(F.count_if(v.isNotNull() & ~converted).alias(f"{i}:{t}"))
-    misses = df.agg(*aggs).first().asDict()
+    """Choose a type per column in one pass: the values are unpivoted to (position, value)
+    rows and the type masks combined per position with bit_and, a small partial
+    aggregate (one expression, not one per column and type). Only one row per column
+    reaches the driver."""
+    cells = df.select(F.posexplode(F.array(*[F.col(c) for c in columns])).alias("i", "v"))
+    masks = {r["i"]: r["m"] for r in cells.groupBy("i").agg(F.bit_and(type_mask(F.col("v"))).alias("m")).collect()}
     chosen = {}
     for i, c in enumerate(columns):
-        chosen[c] = next((t for t in INFERRED_TYPES if misses[f"{i}:{t}"] == 0), "string")
+        mask = masks.get(i)
+        mask = 15 if mask is None else mask
+        chosen[c] = next((t for b, t in enumerate(INFERRED_TYPES) if mask & (1 << b)), "string")
     return chosen
 
 
@@ -534,8 +545,10 @@ def apply_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
             out.append(F.col(c))
         elif t == "boolean":
             out.append(parse_flag(c).alias(c))
+        elif t == "double":
+            out.append(to_double(c).alias(c))
         else:
-            out.append(F.col(c).try_cast(t).alias(c))
+            out.append(to_integer(c, t).alias(c))
     return df.select(*out)
 
 
@@ -554,9 +567,10 @@ def scan_csv_inferred(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], "source_file string, line_no bigint")
     names = list(first_header["names"])
     recs = well_formed(csv_records(lines, {f"c{i}": n for i, n in enumerate(names)}))
-    text = recs.select(
+    values = recs.select("file_name", "line_no", F.transform("tokens", csv_value_or_null).alias("_values"), *[f"pos_c{i}" for i in range(len(names))])
+    text = values.select(
         F.col("file_name").alias("source_file"),
         "line_no",
-        *[csv_value_or_null(token_at(F.col(f"pos_c{i}"))).alias(n) for i, n in enumerate(names)],
+        *[F.get(F.col("_values"), F.col(f"pos_c{i}")).alias(n) for i, n in enumerate(names)],
     )
     return apply_types(text, infer_column_types(text, names))

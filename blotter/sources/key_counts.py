@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from blotter.functions.text import split_plain, strip_ws
 
-# A base-10 integer with an optional sign.
-INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+# A base-10 integer with an optional sign, nothing around it.
+COUNT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def parse_key_count_lines(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -17,7 +17,7 @@ def parse_key_count_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     third field, a non-integer or an out-of-range count drop the line."""
     fields = split_plain(strip_ws(line), "\t")
     count_text = F.get(fields, 1)
-    n = F.when(count_text.rlike(INTEGER_PATTERN), count_text.try_cast("long"))
+    n = F.when(count_text.rlike(COUNT_PATTERN), count_text.try_cast("long"))
     parsed = lines.withColumn("_fields", fields).withColumn("n", n)
     kept = parsed.filter((F.size("_fields") == 2) & F.col("n").isNotNull())
     return kept.withColumn("key", F.get(F.col("_fields"), 0)).drop("_fields")
