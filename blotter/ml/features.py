@@ -51,14 +51,15 @@ def model_rows(records: DataFrame) -> DataFrame:
 
 
 def feature_pipeline() -> Pipeline:
-    """Indexers fitted on training rows, then the assembler of the four features."""
+    """Both indexers, fitted together in one pass over the training rows, then the
+    assembler of the four features."""
     return Pipeline(
         stages=[
             StringIndexer(
-                inputCol="primary_type", outputCol="crime_index", handleInvalid="skip", stringOrderType="frequencyDesc"
-            ),
-            StringIndexer(
-                inputCol="domestic_text", outputCol="domestic_index", handleInvalid="skip", stringOrderType="frequencyDesc"
+                inputCols=["primary_type", "domestic_text"],
+                outputCols=["crime_index", "domestic_index"],
+                handleInvalid="skip",
+                stringOrderType="frequencyDesc",
             ),
             VectorAssembler(inputCols=FEATURES, outputCol="features"),
         ]
@@ -82,7 +83,7 @@ class Prepared:
 
     @property
     def type_labels(self) -> list[str]:
-        return list(self.pipeline.stages[0].labels)
+        return list(self.pipeline.stages[0].labelsArray[0])
 
 
 def prepare(records: DataFrame) -> Prepared:

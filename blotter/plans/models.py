@@ -7,11 +7,12 @@ fitted models of a table root are kept and shared between these queries.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.ml.evaluation import confusion_cells, metrics_from_cells, roc_auc, roc_auc_binned
-from blotter.ml.features import FEATURES, Prepared, flattened, model_rows, prepare
+from blotter.ml.features import FEATURES, Prepared, feature_pipeline, flattened, model_rows
 from blotter.ml.models import (
     MODEL_NAMES,
     Comparison,
@@ -24,6 +25,7 @@ from blotter.ml.models import (
     tune_forest,
 )
 from blotter.operators.joins import broadcast_if_small
+from blotter.operators.partitions import spread
 from blotter.plans.sqltext import parse_ts
 from blotter.session import fresh_path
 from blotter.sources.tables import RECORDS, read_table
@@ -38,10 +40,20 @@ def _key(spark: SparkSession, root: str) -> tuple[str, str]:
 
 
 def prepared(spark: SparkSession, root: str) -> Prepared:
-    """Feature pipeline fitted on the training rows of ``root``'s incident table."""
+    """Feature pipeline fitted on the training rows of ``root``'s incident table, with the
+    featurised model rows written once to the shared folder and read back: later queries
+    and every model fit read that table instead of re-parsing the incident records, and
+    a lost executor re-reads files rather than replaying the lineage."""
     k = _key(spark, root)
     if k not in _PREPARED:
-        _PREPARED[k] = prepare(read_table(spark, root, RECORDS))
+        rows = model_rows(read_table(spark, root, RECORDS)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            pipeline = feature_pipeline().fit(rows.filter(F.col("split") == "train"))
+            path = fresh_path(spark, "model-rows")
+            spread(pipeline.transform(rows)).write.mode("errorifexists").parquet(path)
+        finally:
+            rows.unpersist()
+        _PREPARED[k] = Prepared(pipeline, spark.read.parquet(path))
     return _PREPARED[k]
 
 
@@ -252,8 +264,8 @@ def saved_model_scoring_job(spark: SparkSession, root: str) -> DataFrame:
     """Reload the model the comparison saved and score every model row of a known type,
     training and test alike."""
     saved = comparison(spark, root).best_path
-    rows = model_rows(read_table(spark, root, RECORDS))
-    return score_with_saved(spark, saved, rows)
+    raw_inputs = ["id", "updated_on", "primary_type", "domestic_text", "district", "hour", "label", "split"]
+    return score_with_saved(spark, saved, prepared(spark, root).rows.select(*raw_inputs))
 
 
 def forest_tuning_job(spark: SparkSession, root: str) -> DataFrame:

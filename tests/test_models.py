@@ -10,7 +10,9 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
+from blotter.ml.features import model_rows
 from blotter.ml.models import full_pipeline, score, tune_forest
+from blotter.sources.tables import read_table
 from blotter.plans import models
 
 
@@ -67,7 +69,7 @@ def test_reloaded_model_scores_identically(spark, sf001):
     forest = models.fitted(spark, sf001, "random_forest").model
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/model"
     full_pipeline(prep, forest).save(path)
-    raw = models.model_rows(models.read_table(spark, sf001, "crime_records"))
+    raw = model_rows(read_table(spark, sf001, "crime_records"))
     before = score(full_pipeline(prep, forest), raw)
     after = score(PipelineModel.load(path), raw)
     assert before.exceptAll(after).count() == 0
