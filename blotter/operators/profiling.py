@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from blotter.operators.quantiles import exact_quantiles
+
 QUARTILES = (0.25, 0.5, 0.75)
 
 
@@ -51,20 +53,11 @@ def column_profile(df: DataFrame) -> DataFrame:
     return row.select(F.inline(F.array(*entries)))
 
 
-def _stat_aggs(df: DataFrame, i: int, name: str, exact: bool, accuracy: int) -> list[Column]:
+def _sketch_aggs(df: DataFrame, i: int, name: str, accuracy: int) -> list[Column]:
     v = missing_value(df, name)
-    q = (
-        F.percentile(v, F.array(*[F.lit(p) for p in QUARTILES]))
-        if exact
-        else F.percentile_approx(v, F.array(*[F.lit(p) for p in QUARTILES]), accuracy)
-    )
     return [
         F.count(v).alias(f"_n{i}"),
-        F.avg(v).alias(f"_mean{i}"),
-        F.stddev_samp(v).alias(f"_std{i}"),
-        F.min(v).alias(f"_min{i}"),
-        F.max(v).alias(f"_max{i}"),
-        q.alias(f"_q{i}"),
+        F.percentile_approx(v, F.array(*[F.lit(p) for p in QUARTILES]), accuracy).alias(f"_q{i}"),
     ]
 
 
@@ -72,28 +65,58 @@ def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFra
     """count, mean, sample std (null under two values), min, exact quartiles by linear
     interpolation at p * (count - 1), and max, per floating column; NaN is missing.
 
-    Exact quartiles keep one entry per distinct value of a column in the final merge;
-    measured readings have few distinct values. For columns with very many distinct
-    values use approx_quantiles.
+    The moments come from one aggregation pass. The quartiles are exact and distributed
+    (operators.quantiles): no task holds more than its share of a column's values.
     """
     cols = columns or [c for c in df.columns if _is_floating(df, c)]
-    aggs = [a for i, c in enumerate(cols) for a in _stat_aggs(df, i, c, True, 0)]
-    row = df.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"_n{i}").alias("count"),
-            F.col(f"_mean{i}").cast("double").alias("mean"),
-            F.col(f"_std{i}").cast("double").alias("std"),
-            F.col(f"_min{i}").cast("double").alias("min"),
-            F.get(f"_q{i}", 0).cast("double").alias("q25"),
-            F.get(f"_q{i}", 1).cast("double").alias("q50"),
-            F.get(f"_q{i}", 2).cast("double").alias("q75"),
-            F.col(f"_max{i}").cast("double").alias("max"),
+    moments = df.agg(
+        *[
+            agg
+            for i, c in enumerate(cols)
+            for agg in (
+                F.count(missing_value(df, c)).alias(f"_n{i}"),
+                F.avg(missing_value(df, c)).alias(f"_mean{i}"),
+                F.stddev_samp(missing_value(df, c)).alias(f"_std{i}"),
+                F.min(missing_value(df, c)).alias(f"_min{i}"),
+                F.max(missing_value(df, c)).alias(f"_max{i}"),
+            )
+        ]
+    )
+    per_column = moments.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(c).alias("column_name"),
+                        F.col(f"_n{i}").alias("count"),
+                        F.col(f"_mean{i}").cast("double").alias("mean"),
+                        F.col(f"_std{i}").cast("double").alias("std"),
+                        F.col(f"_min{i}").cast("double").alias("min"),
+                        F.col(f"_max{i}").cast("double").alias("max"),
+                    )
+                    for i, c in enumerate(cols)
+                ]
+            )
         )
-        for i, c in enumerate(cols)
-    ]
-    return row.select(F.inline(F.array(*entries)))
+    )
+    quartiles = exact_quantiles(value_cells(df, cols), QUARTILES).select(
+        "column_name", F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75")
+    )
+    # Both sides have one row per column: a broadcast of a few rows.
+    joined = per_column.join(F.broadcast(quartiles), "column_name", "left")
+    return joined.select("column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
+
+
+def value_cells(df: DataFrame, cols: list[str]) -> DataFrame:
+    """The non-missing values of ``cols`` unpivoted to (column_name, value) rows."""
+    cells = df.select(
+        F.inline(
+            F.array(
+                *[F.struct(F.lit(c).alias("column_name"), missing_value(df, c).cast("double").alias("value")) for c in cols]
+            )
+        )
+    )
+    return cells.filter(F.col("value").isNotNull())
 
 
 def approx_quantiles(df: DataFrame, columns: list[str] | None = None, relative_error: float = 0.001) -> DataFrame:
@@ -102,7 +125,7 @@ def approx_quantiles(df: DataFrame, columns: list[str] | None = None, relative_e
     memory is fixed whatever the number of rows or distinct values."""
     cols = columns or [c for c in df.columns if _is_floating(df, c)]
     accuracy = int(round(1.0 / relative_error))
-    aggs = [a for i, c in enumerate(cols) for a in _stat_aggs(df, i, c, False, accuracy)]
+    aggs = [a for i, c in enumerate(cols) for a in _sketch_aggs(df, i, c, accuracy)]
     row = df.agg(*aggs)
     entries = [
         F.struct(

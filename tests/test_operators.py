@@ -171,3 +171,23 @@ def test_approx_quantiles_within_rank_error(spark):
         rank = ordered.index(q)
         assert abs(rank - p * len(values)) <= 0.01 * len(values) + 1
     assert row.q25 <= row.q50 <= row.q75
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    st.lists(st.integers(-20, 20), min_size=1, max_size=60),
+    st.lists(st.integers(0, 3), min_size=1, max_size=30),
+)
+def test_exact_quantiles_match_numpy(spark, xs, ys):
+    import numpy as np
+
+    from blotter.operators.quantiles import exact_quantiles
+
+    rows = [("x", float(v)) for v in xs] + [("y", float(v)) for v in ys]
+    cells = spark.createDataFrame(rows, "column_name string, value double")
+    got = {r.column_name: r for r in exact_quantiles(cells, (0.0, 0.25, 0.5, 0.75, 1.0)).collect()}
+    for name, values in (("x", xs), ("y", ys)):
+        expected = np.percentile(np.array(values, dtype=float), [0, 25, 50, 75, 100])
+        r = got[name]
+        assert r["count"] == len(values)
+        assert np.allclose([r.q0, r.q1, r.q2, r.q3, r.q4], expected)
