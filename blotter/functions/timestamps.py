@@ -11,28 +11,24 @@ from blotter.functions.text import _col
 US_DATETIME_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}:\d{1,2} [AaPp][Mm]\z"
 
 
+# The same text as a java.time pattern: one or two digits per field, 12-hour clock.
+US_DATETIME_FORMAT = "M/d/yyyy h:m:s a"
+
+
 def parse_us_timestamp(c: str | Column) -> Column:
     """Parse ``M/D/YYYY h:m:s AM|PM`` into a zone-free timestamp; anything else is null.
 
-    The shape is checked with one regular expression, only matching text is cut with one
-    split, and the calendar check (no 30 February) is left to ``try_make_timestamp_ntz``.
-    Invalid pieces become null arguments instead of CASE branches, so the split is a
-    common subexpression evaluated once per row. Building a TIMESTAMP_NTZ means no
-    session time zone takes part: 02:30 on a daylight-saving day stays 02:30.
+    One regular expression checks the whole-text shape (the CSV reader alone would also
+    take a quoted date or one followed by more fields); ``from_csv`` with a
+    TIMESTAMP_NTZ field then parses it strictly in a single expression: 30 February,
+    hour 13 or second 60 give null, and no session time zone takes part, so 02:30 on a
+    daylight-saving day stays 02:30. Being one expression matters where the parse lands
+    in a filter, whose generated code does not share repeated subexpressions.
     """
     text = _col(c)
-    # Only text of the right shape is split, so every piece converted is a number.
-    parts = F.split(F.when(text.rlike(US_DATETIME_PATTERN), text), "[/ :]")
-
-    def part(i: int) -> Column:
-        return F.get(parts, i).try_cast("int")
-
-    hour12, second = part(3), part(5)
-    pm = F.when(F.upper(F.get(parts, 6)) == "PM", 12).otherwise(0)
-    year = part(2)
-    hour24 = F.when(hour12.between(1, 12), hour12 % 12 + pm)
-    # make_timestamp reads second 60 as the next minute; a text with 60 seconds is invalid.
-    return F.try_make_timestamp_ntz(year, part(0), part(1), hour24, part(4), F.when(second < 60, second))
+    options = {"timestampNTZFormat": US_DATETIME_FORMAT, "mode": "PERMISSIVE"}
+    parsed = F.from_csv(text, "t timestamp_ntz", options).getField("t")
+    return F.when(text.rlike(US_DATETIME_PATTERN), parsed)
 
 
 def format_us_timestamp(c: str | Column) -> Column:

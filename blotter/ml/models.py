@@ -126,6 +126,7 @@ class Comparison:
     fitted: dict[str, Fitted]
     best: str
     best_path: str
+    importances: DataFrame
     aucs: dict[str, float] = field(default_factory=dict)
 
 
@@ -133,7 +134,8 @@ def compare_models(
     spark: SparkSession, prepared: Prepared, save_path: str, fitted: dict[str, Fitted] | None = None
 ) -> Comparison:
     """Fit the three classifiers (unless given already fitted), evaluate them on held-out
-    rows, and save the one with the best test AUC, with its feature stages, to ``save_path``."""
+    rows, rank the forest's feature importances, and save the one with the best test AUC,
+    with its feature stages, to ``save_path``."""
     fitted = fitted or {name: fit(prepared, name) for name in MODEL_NAMES}
     tables = {name: test_metrics(f, prepared).cache() for name, f in fitted.items()}
     aucs = {name: (t.select("auc").first()[0] or 0.0) for name, t in tables.items()}
@@ -142,7 +144,8 @@ def compare_models(
     table = tables[MODEL_NAMES[0]]
     for name in MODEL_NAMES[1:]:
         table = table.unionByName(tables[name])
-    return Comparison(table, fitted, best, save_path, aucs)
+    ranked = importances(spark, fitted["random_forest"].model)
+    return Comparison(table, fitted, best, save_path, ranked, aucs)
 
 
 def score_with_saved(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:

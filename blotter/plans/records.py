@@ -14,6 +14,7 @@ from blotter.functions.text import strip_ws, upper_full
 from blotter.functions.timestamps import format_us_timestamp, parse_us_timestamp, year_token
 from blotter.operators.compare import compare_with_prior
 from blotter.operators.counts import count_by, ranked_top_k, top_k
+from blotter.operators.materialize import materialize
 from blotter.operators.profiling import column_profile, table_shape as shape_of
 from blotter.operators.ranking import positions_in_order
 from blotter.operators.rates import flag_rate, flag_rate_by, rate_columns, rate_extremes
@@ -545,9 +546,7 @@ FROM t
 
 def year_checks(df: DataFrame) -> DataFrame:
     """Per record: the parsed time, the year token and the four year-quality flags."""
-    ts = parse_us_timestamp("date_text")
-    token = year_token("date_text")
-    checked = df.withColumn("_ts", ts).withColumn("_token", token)
+    checked = materialize(df, _ts=parse_us_timestamp("date_text"), _token=year_token("date_text"))
     return checked.select(
         "*",
         F.col("_ts").isNull().alias("unparsed"),
@@ -601,3 +600,86 @@ def write_key_counts_text(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_path(spark, "location-counts-text")
     write_key_counts(counts, path)
     return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+# --- further analyses of the incident table --------------------------------------------
+
+ARREST_RATE_BY_YEAR_SQL = """
+SELECT year, count(*) AS total, CAST(count_if(arrest) AS BIGINT) AS arrests,
+       100.0 * count_if(arrest) / count(*) AS arrest_pct
+FROM crime_records WHERE year IS NOT NULL GROUP BY year
+"""
+
+
+def arrest_rate_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Arrest rate per stored year: the trend of outcomes beside the trend of volume."""
+    rates = flag_rate_by(records(spark, root).filter(F.col("year").isNotNull()), "year", "arrest")
+    return rates.select("year", "total", "arrests", "arrest_pct")
+
+
+TOP_LOCATIONS_BY_DISTRICT_SQL = """
+SELECT district, CAST(rank AS INTEGER) AS rank, location_description, n FROM (
+  SELECT district, location_description, n,
+         row_number() OVER (PARTITION BY district ORDER BY n DESC, location_description ASC NULLS LAST) AS rank
+  FROM (SELECT district, location_description, count(*) AS n FROM crime_records
+        GROUP BY district, location_description))
+WHERE rank <= 10
+"""
+
+
+def top_locations_by_district(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k most frequent place descriptions within each district (null district and
+    null place are values of their own). Rows are counted per (district, place) first,
+    so each district's ranking window holds only its distinct places, however many
+    incidents a district has."""
+    counts = count_by(records(spark, root), "district", "location_description")
+    w = Window.partitionBy("district").orderBy(F.col("n").desc(), F.col("location_description").asc_nulls_last())
+    ranked = counts.withColumn("rank", F.row_number().over(w))
+    return ranked.filter(F.col("rank") <= k).select("district", "rank", "location_description", "n")
+
+
+REVISION_CHANGES_SQL = """
+SELECT id, versions, first_updated_on, latest_updated_on,
+       first_arrest IS DISTINCT FROM latest_arrest AS arrest_changed,
+       first_location IS DISTINCT FROM latest_location AS location_changed,
+       first_district IS DISTINCT FROM latest_district AS district_changed
+FROM (
+  SELECT id, count(DISTINCT updated_on) AS versions,
+         min(updated_on) AS first_updated_on, max(updated_on) AS latest_updated_on,
+         arg_min({'v': arrest}, updated_on).v AS first_arrest, arg_max({'v': arrest}, updated_on).v AS latest_arrest,
+         arg_min({'v': location_description}, updated_on).v AS first_location,
+         arg_max({'v': location_description}, updated_on).v AS latest_location,
+         arg_min({'v': district}, updated_on).v AS first_district, arg_max({'v': district}, updated_on).v AS latest_district
+  FROM crime_records GROUP BY id)
+WHERE versions > 1
+"""
+
+
+def revision_changes(spark: SparkSession, root: str) -> DataFrame:
+    """For every incident published in more than one version: the number of versions, the
+    first and latest publication times, and whether the arrest flag, place or district
+    differ between the first and the latest version. One aggregation per id (repeated
+    rows of a version are equal, so they do not count as versions); partial aggregation
+    keeps an id with very many copies cheap."""
+    df = records(spark, root)
+    fields = ["arrest", "location_description", "district"]
+    # One row per version: copies of a version are equal, so any of them stands for it.
+    versions = df.groupBy("id", "updated_on").agg(F.max(F.struct(*fields)).alias("_v"))
+    flat = versions.select("id", "updated_on", *[F.col(f"_v.{f}").alias(f) for f in fields])
+    per_id = flat.groupBy("id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.min(F.struct("updated_on", *fields)).alias("_first"),
+        F.max(F.struct("updated_on", *fields)).alias("_latest"),
+    )
+    revised = per_id.filter(F.col("versions") > 1)
+    return revised.select(
+        "id",
+        "versions",
+        F.col("_first.updated_on").alias("first_updated_on"),
+        F.col("_latest.updated_on").alias("latest_updated_on"),
+        (~F.col("_first.arrest").eqNullSafe(F.col("_latest.arrest"))).alias("arrest_changed"),
+        (~F.col("_first.location_description").eqNullSafe(F.col("_latest.location_description"))).alias(
+            "location_changed"
+        ),
+        (~F.col("_first.district").eqNullSafe(F.col("_latest.district"))).alias("district_changed"),
+    )
