@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.timestamps import parse_us_timestamp
+from blotter.operators.materialize import materialize
 
 FEATURES = ["district", "crime_index", "hour", "domestic_index"]
 SPLIT_SEED = 42
@@ -36,18 +37,19 @@ def hash_split(id_col: str = "id", seed: int = SPLIT_SEED, train_below: str = TR
 
 def model_rows(records: DataFrame) -> DataFrame:
     """Model rows with raw categorical inputs, hour, label and split."""
-    ts = parse_us_timestamp("date_text")
-    rows = records.filter(F.col("arrest").isNotNull() & F.col("district").isNotNull()).select(
+    known = records.filter(F.col("arrest").isNotNull() & F.col("district").isNotNull())
+    timed = materialize(known, _hour=F.hour(parse_us_timestamp("date_text")).cast("double"))
+    rows = timed.filter(F.col("_hour").isNotNull()).select(
         "id",
         "updated_on",
         "primary_type",
         F.col("domestic").cast("string").alias("domestic_text"),
         F.col("district").cast("double").alias("district"),
-        F.hour(ts).cast("double").alias("hour"),
+        F.col("_hour").alias("hour"),
         F.col("arrest").cast("int").alias("label"),
         hash_split().alias("split"),
     )
-    return rows.filter(F.col("hour").isNotNull())
+    return rows
 
 
 def feature_pipeline() -> Pipeline:

@@ -17,6 +17,7 @@ from blotter.functions.numbers import NUMBER_PATTERN, to_double, to_integer
 from blotter.functions.text import drop_trailing_cr, strip_ws, upper_full
 from blotter.functions.timestamps import parse_us_timestamp, year_token
 from blotter.operators.counts import count_by, ranked_top_k
+from blotter.operators.materialize import materialize
 from blotter.operators.trends import fill_year_gaps
 from blotter.plans.sqltext import (
     csv_tokens as tokens_sql,
@@ -362,7 +363,7 @@ def yearly_trend_job(spark: SparkSession, root: str) -> DataFrame:
     """Trend job: read both export layouts as CSV, parse occurrence dates, count records per
     year and fill 2001..2026 with zero where no record falls (chart-ready)."""
     recs = well_formed(csv_records(export_lines(spark, root), {"date": "Date"}))
-    years = recs.select(F.year(parse_us_timestamp(value_at(F.col("pos_date")))).alias("year"))
+    years = materialize(recs, year=F.year(parse_us_timestamp(value_at(F.col("pos_date"))))).select("year")
     counts = count_by(years.filter(F.col("year").isNotNull()), "year")
     return fill_year_gaps(spark, counts, FIRST_YEAR, LAST_YEAR)
 

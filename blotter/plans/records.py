@@ -187,7 +187,7 @@ WHERE ts IS NOT NULL GROUP BY hour(ts)
 
 def arrest_rate_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Arrest rate per hour of day of the parsed occurrence; unparsable dates are dropped."""
-    hours = records(spark, root).select(F.hour(parse_us_timestamp("date_text")).alias("hour"), "arrest")
+    hours = materialize(records(spark, root).select("date_text", "arrest"), hour=F.hour(parse_us_timestamp("date_text")))
     return flag_rate_by(hours.filter(F.col("hour").isNotNull()), "hour", "arrest").select(
         "total", "arrests", "arrest_pct", "hour"
     )
@@ -293,8 +293,8 @@ FROM (SELECT {parse_ts('date_text')} AS ts FROM crime_records) WHERE ts IS NOT N
 
 def yearly_counts_parsed(spark: SparkSession, root: str) -> DataFrame:
     """Rows per calendar year of the parsed occurrence; unparsable dates are dropped."""
-    years = records(spark, root).select(F.year(parse_us_timestamp("date_text")).alias("year"))
-    return count_by(years.filter(F.col("year").isNotNull()), "year")
+    years = materialize(records(spark, root).select("date_text"), year=F.year(parse_us_timestamp("date_text")))
+    return count_by(years.filter(F.col("year").isNotNull()).select("year"), "year")
 
 
 YEARLY_COUNTS_BY_TYPE_SQL = """
@@ -445,8 +445,8 @@ FROM (SELECT DISTINCT {parse_ts('date_text')} AS ts FROM crime_records) WHERE ts
 
 def format_timestamps(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct parsed occurrence time written back as US 12-hour text."""
-    times = _distinct_date_texts(spark, root).select(parse_us_timestamp("date_text").alias("ts"))
-    distinct = times.filter(F.col("ts").isNotNull()).distinct()
+    times = materialize(_distinct_date_texts(spark, root).select("date_text"), ts=parse_us_timestamp("date_text"))
+    distinct = times.filter(F.col("ts").isNotNull()).select("ts").distinct()
     return distinct.withColumn("text", format_us_timestamp("ts"))
 
 
@@ -683,3 +683,32 @@ def revision_changes(spark: SparkSession, root: str) -> DataFrame:
         ),
         (~F.col("_first.district").eqNullSafe(F.col("_latest.district"))).alias("district_changed"),
     )
+
+
+ARREST_RATE_BY_COMMUNITY_AREA_SQL = """
+SELECT community_area, count(*) AS total, CAST(count_if(arrest) AS BIGINT) AS arrests,
+       100.0 * count_if(arrest) / count(*) AS arrest_pct
+FROM crime_records GROUP BY community_area
+"""
+
+
+def arrest_rate_by_community_area(spark: SparkSession, root: str) -> DataFrame:
+    """Arrest rate per community area; area 0 (unknown) and a missing area are groups of
+    their own, kept apart from the 77 named areas."""
+    rates = flag_rate_by(records(spark, root), "community_area", "arrest")
+    return rates.select("community_area", "total", "arrests", "arrest_pct")
+
+
+WEEKDAY_HOUR_PROFILE_SQL = f"""
+SELECT CAST(dayofweek(ts) + 1 AS INTEGER) AS weekday, CAST(hour(ts) AS INTEGER) AS hour, count(*) AS n
+FROM (SELECT {parse_ts('date_text')} AS ts FROM crime_records) WHERE ts IS NOT NULL
+GROUP BY dayofweek(ts), hour(ts)
+"""
+
+
+def weekday_hour_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per weekday (1 = Sunday .. 7 = Saturday) and hour of the parsed occurrence time,
+    the shape of a week's incidents; unparsable dates are left out."""
+    times = materialize(records(spark, root).select("date_text"), ts=parse_us_timestamp("date_text"))
+    parsed = times.filter(F.col("ts").isNotNull())
+    return count_by(parsed.select(F.dayofweek("ts").alias("weekday"), F.hour("ts").alias("hour")), "weekday", "hour")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from blotter.functions.csvline import csv_tokens, csv_value
 from blotter.functions.text import drop_trailing_cr, split_plain, strip_ws
 from blotter.operators.joins import broadcast_if_small
+from blotter.operators.materialize import materialize
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
 FULL = "full-"
@@ -102,9 +103,8 @@ def csv_records(lines: DataFrame, columns: dict[str, str], skip_header_repeats:
     joined = body.join(heads, "file_name")
     if skip_header_repeats:
         joined = joined.filter(F.col("line") != F.col("header"))
-    return joined.drop("header").withColumn("tokens", csv_tokens("line")).withColumn(
-        "n_fields", F.size("tokens")
-    )
+    # Tokenised once per line: the width filter and every field read use the same value.
+    return materialize(joined.drop("header"), tokens=csv_tokens("line")).withColumn("n_fields", F.size("tokens"))
 
 
 def token_at(pos: Column) -> Column:
