@@ -46,11 +46,11 @@ def prepared(spark: SparkSession, root: str) -> Prepared:
     a lost executor re-reads files rather than replaying the lineage."""
     k = _key(spark, root)
     if k not in _PREPARED:
-        rows = model_rows(read_table(spark, root, RECORDS)).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = model_rows(spread(read_table(spark, root, RECORDS))).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             pipeline = feature_pipeline().fit(rows.filter(F.col("split") == "train"))
             path = fresh_path(spark, "model-rows")
-            spread(pipeline.transform(rows)).write.mode("errorifexists").parquet(path)
+            pipeline.transform(rows).write.mode("errorifexists").parquet(path)
         finally:
             rows.unpersist()
         _PREPARED[k] = Prepared(pipeline, spark.read.parquet(path))

@@ -14,7 +14,6 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blotter.plans import exports, models
 
@@ -29,19 +28,21 @@ ANALYSES = (
 
 def full_analysis(spark: SparkSession, root: str, show: bool = True) -> DataFrame:
     """Run the four analyses over the export files and the model comparison; print each
-    table when ``show``; return one row per table with its name and row count."""
-    summary = []
+    table when ``show``; return one row per table with its name and row count.
+
+    Each result table is small (at most a few dozen rows); it is kept cached while it is
+    printed and counted so that its job runs once."""
+    sizes = []
     for name, job in ANALYSES:
-        table = job(spark, root)
-        if show:
-            print(f"== {name}")
-            table.show(30, truncate=False)
-        summary.append((name, table))
-    parts = [t.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("analysis"), "rows") for n, t in summary]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        table = job(spark, root).cache()
+        try:
+            if show:
+                print(f"== {name}")
+                table.show(30, truncate=False)
+            sizes.append((name, table.count()))
+        finally:
+            table.unpersist()
+    return spark.createDataFrame(sizes, "analysis string, rows bigint")
 
 
 def full_analysis_submit_run(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,7 @@ from blotter.functions.csvline import csv_tokens, csv_value
 from blotter.functions.text import drop_trailing_cr, split_plain, strip_ws
 from blotter.operators.joins import broadcast_if_small
 from blotter.operators.materialize import materialize
+from blotter.operators.partitions import spread
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
 FULL = "full-"
@@ -93,8 +94,11 @@ def csv_records(lines: DataFrame, columns: dict[str, str], skip_header_repeats:
 
     Drops line 0 of each file, blank lines and, when ``skip_header_repeats``, every line
     equal to its file's header. The per-file header table (one row per file) is joined
-    by broadcast when its counted size allows, else by a shuffle join.
+    by broadcast when its counted size allows, else by a shuffle join. A line table with
+    fewer partitions than cores (one small file) is spread over them first; tokenising
+    is the costly step.
     """
+    lines = spread(lines)
     heads = broadcast_if_small(file_headers(lines, columns))
     body = lines.filter(F.col("line_no") != 0).select(
         "file_name", "line_no", drop_trailing_cr("line").alias("line")
