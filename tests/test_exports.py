@@ -59,6 +59,7 @@ def test_header_lines_dropped_wherever_they_are(spark, dirty_root):
 
 def test_missing_header_column_fails(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # A made-up filtered export whose header lacks the Arrest column.
     rows = [("exports/filtered-001.csv", 0, "ID,Date,Primary Type"), ("exports/filtered-001.csv", 1, "1,x,y")]
     spark.createDataFrame(rows, "file_name string, line_no bigint, line string").write.parquet(
         f"{root}/crime_csv_lines.parquet"
@@ -70,6 +71,7 @@ def test_missing_header_column_fails(spark):
 def test_ingest_quarantines_and_conforms(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     header = "ID,Case Number,Date,Primary Type,Location Description,Description,Arrest,Domestic,District,Year"
+    # Made-up export lines, damaged on purpose: a bad ID, a short line, a blank and a repeated header.
     lines = [
         header + "\r",
         '10,AA1,03/04/2020 01:05:00 PM,THEFT,"SCHOOL, PUBLIC",x, TRUE ,false,7,2020\r',
@@ -110,6 +112,7 @@ def test_csv_file_readers(spark):
     from blotter.sources.csv_files import read_csv_columns, read_csv_inferred
 
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # A made-up two-record export file.
     with open(f"{folder}/filtered-001.csv", "w") as f:
         f.write('ID,Date,Primary Type,Arrest\n1,03/04/2020 01:05:00 PM,"say ""hi"", ok",true\n2,x,THEFT,false\n')
     typed = read_csv_inferred(spark, folder)
