@@ -49,3 +49,8 @@ def pytest_configure(config):
     import sys
 
     sys.path.insert(0, os.path.dirname(__file__))
+
+
+@pytest.fixture(scope="session")
+def data_root_small() -> str:
+    return f"{data_dir()}/sf0.001"
