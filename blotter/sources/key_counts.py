@@ -11,11 +11,13 @@ from blotter.functions.text import split_plain, strip_ws
 COUNT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
-def parse_key_count_lines(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Keep lines that are exactly key, tab, integer count after stripping surrounding
-    white space; add ``key`` (as is, possibly empty) and ``n`` (64-bit). Blank lines, a
-    third field, a non-integer or an out-of-range count drop the line."""
-    fields = split_plain(strip_ws(line), "\t")
+def parse_key_count_lines(lines: DataFrame, line: str = "line", strip: bool = True) -> DataFrame:
+    """Keep lines that are exactly key, tab, integer count; add ``key`` (as is, possibly
+    empty) and ``n`` (64-bit). With ``strip`` (the rule for shard files left by earlier
+    runs) surrounding white space of the line is removed first. Blank lines, a third
+    field, a non-integer or an out-of-range count drop the line."""
+    text = strip_ws(line) if strip else F.col(line)
+    fields = split_plain(text, "\t")
     count_text = F.get(fields, 1)
     n = F.when(count_text.rlike(COUNT_PATTERN), count_text.try_cast("long"))
     parsed = lines.withColumn("_fields", fields).withColumn("n", n)
@@ -37,5 +39,6 @@ def write_key_counts(counts: DataFrame, path: str, key: str = "key", n: str = "n
 
 
 def read_key_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Read a text folder of key/count lines back as (key, n)."""
-    return parse_key_count_lines(spark.read.text(path), "value").select("key", "n")
+    """Read a folder written by write_key_counts back as (key, n). Lines are taken as
+    written, so keys with surrounding spaces and the empty key come back unchanged."""
+    return parse_key_count_lines(spark.read.text(path), "value", strip=False).select("key", "n")
