@@ -6,6 +6,7 @@ position); the CSV queries read records quote-aware with columns found by header
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,7 @@ from blotter.sources.exports import (
 from blotter.sources.tables import EXPORT_LINES, prior_list, read_table
 
 FIRST_YEAR, LAST_YEAR = 2001, 2026
+log = logging.getLogger(__name__)
 
 
 def export_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -500,6 +502,7 @@ def ingest_incident_csv(spark: SparkSession, root: str) -> DataFrame:
     """Read both export layouts, conform records to the incident schema, quarantine lines
     that cannot be read, write both tables and return the conformed one."""
     report = ingest_exports(spark, export_lines(spark, root), fresh_path(spark, "incident-ingest"))
+    log.info("ingest: %d records accepted, %d lines quarantined, written to %s", report.accepted, report.rejected, report.path)
     return read_accepted(spark, report.path)
 
 

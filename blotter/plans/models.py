@@ -7,6 +7,8 @@ fitted models of a table root are kept and shared between these queries.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,7 @@ from blotter.plans.sqltext import parse_ts
 from blotter.session import fresh_path
 from blotter.sources.tables import RECORDS, read_table
 
+log = logging.getLogger(__name__)
 _PREPARED: dict[tuple[str, str], Prepared] = {}
 _FITTED: dict[tuple[str, str, str], Fitted] = {}
 _COMPARED: dict[tuple[str, str], Comparison] = {}
@@ -250,6 +253,7 @@ def comparison(spark: SparkSession, root: str) -> Comparison:
         models = {name: fitted(spark, root, name) for name in MODEL_NAMES}
         path = fresh_path(spark, "best-arrest-model")
         _COMPARED[k] = compare_models(spark, prepared(spark, root), path, models)
+        log.info("best arrest model by test AUC: %s, saved to %s", _COMPARED[k].best, path)
     return _COMPARED[k]
 
 

@@ -7,6 +7,8 @@ row per incident.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from blotter.sources.key_counts import key_count_lines, read_key_counts, write_k
 from blotter.sources.tables import RECORDS, prior_list, read_table
 
 FIRST_YEAR, LAST_YEAR = 2001, 2026
+log = logging.getLogger(__name__)
 
 
 def records(spark: SparkSession, root: str) -> DataFrame:
@@ -530,7 +533,9 @@ def merge_revisions(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 def latest_incident_versions(spark: SparkSession, root: str) -> DataFrame:
     """The merged current incident table: the latest published version of every id."""
-    return merge_revisions(spark, records(spark, root), fresh_path(spark, "current-incidents"))
+    path = fresh_path(spark, "current-incidents")
+    log.info("merged current incident table: %s", path)
+    return merge_revisions(spark, records(spark, root), path)
 
 
 YEAR_CONSISTENCY_REPORT_SQL = f"""
@@ -581,7 +586,9 @@ def year_consistency(spark: SparkSession, df: DataFrame, failing_path: str | Non
 
 def year_consistency_report(spark: SparkSession, root: str) -> DataFrame:
     """Data-quality counts of occurrence years; failing rows are kept for inspection."""
-    return year_consistency(spark, records(spark, root), fresh_path(spark, "year-check-failures"))
+    path = fresh_path(spark, "year-check-failures")
+    log.info("records failing a year check: %s", path)
+    return year_consistency(spark, records(spark, root), path)
 
 
 WRITE_KEY_COUNTS_TEXT_SQL = """
