@@ -19,6 +19,7 @@ from blotter.functions.text import drop_trailing_cr, strip_ws, upper_full
 from blotter.functions.timestamps import parse_us_timestamp, year_token
 from blotter.operators.counts import count_by, ranked_top_k
 from blotter.operators.materialize import materialize
+from blotter.operators.sql import sql_over
 from blotter.operators.trends import fill_year_gaps
 from blotter.plans.sqltext import (
     csv_tokens as tokens_sql,
@@ -345,11 +346,9 @@ def location_hotspots_sql_job(spark: SparkSession, root: str) -> DataFrame:
     recs = well_formed(
         csv_records(of_layout(export_lines(spark, root), FULL), {"loc": "Location Description"})
     )
-    recs.select(csv_value_or_null(token_at(F.col("pos_loc"))).alias("location_description")).createOrReplaceTempView(
-        "export_incidents"
-    )
-    read_table(spark, root, "prior_results").createOrReplaceTempView("published_results")
-    return spark.sql(HOTSPOTS_SPARK_SQL)
+    places = recs.select(csv_value_or_null(token_at(F.col("pos_loc"))).alias("location_description"))
+    views = {"export_incidents": places, "published_results": read_table(spark, root, "prior_results")}
+    return sql_over(spark, views, HOTSPOTS_SPARK_SQL)
 
 
 YEARLY_TREND_JOB_SQL = f"""

@@ -19,6 +19,7 @@ from blotter.operators.counts import count_by, ranked_top_k, top_k
 from blotter.operators.materialize import materialize
 from blotter.operators.profiling import column_profile, table_shape as shape_of
 from blotter.operators.ranking import positions_in_order
+from blotter.operators.sql import sql_over
 from blotter.operators.rates import flag_rate, flag_rate_by, rate_columns, rate_extremes
 from blotter.operators.trends import fill_year_gaps as fill_gaps, year_over_year
 from blotter.operators.versions import latest_versions
@@ -111,8 +112,7 @@ ORDER BY total DESC, location_description ASC NULLS LAST LIMIT 10
 
 def top_locations_sql(spark: SparkSession, root: str) -> DataFrame:
     """The ten most frequent place descriptions, answered in SQL over a temporary view."""
-    records(spark, root).createOrReplaceTempView("incident_records")
-    return spark.sql(TOP_LOCATIONS_SPARK_SQL)
+    return sql_over(spark, {"incident_records": records(spark, root)}, TOP_LOCATIONS_SPARK_SQL)
 
 
 PREVIEW_INCIDENTS_SQL = "SELECT * FROM crime_records ORDER BY id, updated_on LIMIT 5"
