@@ -9,5 +9,9 @@ def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
     """Round-robin the rows over at least ``minimum`` partitions (default: the cluster's
     cores) when the input has fewer, as a one-file table has. A large input already has
     more partitions than cores and is returned unchanged, without a shuffle."""
-    target = minimum or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = minimum or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): leave the plan as it is
+        return df
+    return df.repartition(target) if current < target else df

@@ -19,7 +19,10 @@ def shared_root(spark: SparkSession) -> str:
 
     On a cluster the setting is required. A local-mode session (one machine) without it
     gets a new scratch folder, registered as its checkpoint folder."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root.rstrip("/")
+    root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
