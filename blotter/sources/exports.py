@@ -69,46 +69,59 @@ def raw_location_lines(lines: DataFrame) -> DataFrame:
 
 # --- CSV reading: quote-aware, columns by header name ----------------------------------
 
-def file_headers(lines: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """One row per file: its header text and the 0-based position of each wanted column.
-
-    ``columns`` maps an output alias to a header name. A file whose header lacks one of
-    them makes the query fail with an error naming the file and the column.
+def file_headers(lines: DataFrame, columns: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+    """The header of every file, in two tables.
+
+    ``per_file`` has one slim row per file: its name, a hash of its header text and the
+    0-based position of each wanted column (``columns`` maps an output alias to a header
+    name; a file whose header lacks one makes the query fail with an error naming the
+    file and the column). ``texts`` has one row per distinct header text with its hash:
+    a handful of rows, one per layout, however many files there are.
     """
     header_line = drop_trailing_cr("line")
-    heads = lines.filter(F.col("line_no") == 0).select(
-        "file_name",
-        header_line.alias("header"),
-        F.transform(csv_tokens(header_line), lambda t: strip_ws(csv_value(t))).alias("_names"),
-    )
+    heads = lines.filter(F.col("line_no") == 0).select("file_name", header_line.alias("header"))
+    hashed = heads.withColumn("header_hash", F.xxhash64("header"))
+    names = F.transform(csv_tokens("header"), lambda t: strip_ws(csv_value(t)))
     checked = []
     for alias, name in columns.items():
-        pos = F.array_position("_names", F.lit(name))
+        pos = F.array_position(F.col("_names"), F.lit(name))
         message = F.concat(F.lit(f"column '{name}' missing from the header of "), F.col("file_name"))
         checked.append(F.when(pos == 0, F.raise_error(message)).otherwise(pos - 1).cast("int").alias(f"pos_{alias}"))
-    return heads.select("file_name", "header", *checked)
+    per_file = hashed.withColumn("_names", names).select("file_name", "header_hash", *checked)
+    texts = hashed.select("header_hash", "header").distinct()
+    return per_file, texts
+
+
+# Files of one export set: the per-file header table is broadcast up to this many files.
+MAX_BROADCAST_FILES = 1_000_000
 
 
 def csv_records(lines: DataFrame, columns: dict[str, str], skip_header_repeats: bool = True) -> DataFrame:
     """Records of the CSV reading with their raw tokens and the header positions.
 
     Drops line 0 of each file, blank lines and, when ``skip_header_repeats``, every line
-    equal to its file's header. The per-file header table (one row per file) is joined
-    by broadcast when its counted size allows, else by a shuffle join. A line table with
-    fewer partitions than cores (one small file) is spread over them first; tokenising
-    is the costly step.
+    equal to its file's header. The slim per-file table is broadcast when its counted
+    size allows (else joined by a shuffle, which adaptive execution splits for a file
+    holding many lines); header repeats go by a broadcast anti join against the few
+    distinct header texts, on hash and exact text. A line table with fewer partitions
+    than cores (one small file) is spread over them first; tokenising is the costly step.
     """
     lines = spread(lines)
-    heads = broadcast_if_small(file_headers(lines, columns))
+    per_file, texts = file_headers(lines, columns)
     body = lines.filter(F.col("line_no") != 0).select(
         "file_name", "line_no", drop_trailing_cr("line").alias("line")
     )
     body = body.filter(strip_ws("line") != "")
-    joined = body.join(heads, "file_name")
+    joined = body.join(broadcast_if_small(per_file, MAX_BROADCAST_FILES), "file_name")
     if skip_header_repeats:
-        joined = joined.filter(F.col("line") != F.col("header"))
+        repeats = broadcast_if_small(texts)
+        joined = joined.join(
+            repeats,
+            (joined["header_hash"] == repeats["header_hash"]) & (joined["line"] == repeats["header"]),
+            "left_anti",
+        )
     # Tokenised once per line: the width filter and every field read use the same value.
-    return materialize(joined.drop("header"), tokens=csv_tokens("line")).withColumn("n_fields", F.size("tokens"))
+    return materialize(joined.drop("header_hash"), tokens=csv_tokens("line")).withColumn("n_fields", F.size("tokens"))
 
 
 def token_at(pos: Column) -> Column:
