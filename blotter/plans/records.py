@@ -719,3 +719,27 @@ def weekday_hour_profile(spark: SparkSession, root: str) -> DataFrame:
     times = materialize(records(spark, root).select("date_text"), ts=parse_us_timestamp("date_text"))
     parsed = times.filter(F.col("ts").isNotNull())
     return count_by(parsed.select(F.dayofweek("ts").alias("weekday"), F.hour("ts").alias("hour")), "weekday", "hour")
+
+
+ARREST_RATE_BY_FBI_CODE_SQL = """
+SELECT fbi_code, count(*) AS total, CAST(count_if(arrest) AS BIGINT) AS arrests,
+       100.0 * count_if(arrest) / count(*) AS arrest_pct
+FROM crime_records GROUP BY fbi_code
+"""
+
+
+def arrest_rate_by_fbi_code(spark: SparkSession, root: str) -> DataFrame:
+    """Arrest rate per offence group code, a coarser grouping than the offence type."""
+    rates = flag_rate_by(records(spark, root), "fbi_code", "arrest")
+    return rates.select("fbi_code", "total", "arrests", "arrest_pct")
+
+
+DISTRICT_YEAR_COUNTS_SQL = """
+SELECT district, year, count(*) AS n FROM crime_records WHERE year IS NOT NULL GROUP BY district, year
+"""
+
+
+def district_year_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per district (null as its own group) and stored year: the per-district trend.
+    Rows without a year are left out."""
+    return count_by(records(spark, root).filter(F.col("year").isNotNull()), "district", "year")
