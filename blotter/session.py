@@ -27,7 +27,7 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set: jobs that write tables need a shared folder")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="blotter-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
