@@ -25,15 +25,20 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.columns import with_fields
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Distinct pre-tokens whose ids a Python worker remembers between batches.
-REMEMBERED_WORDS = 1_000_000
-# Bytes of new pre-tokens that are merged together.
-MERGED_BYTES = 4_000_000
+# Distinct pre-tokens whose ids a Python worker remembers.
+REMEMBERED_WORDS = 500_000
+# Characters of text whose new pre-tokens are merged together.
+MERGED_CHARACTERS = 8_000_000
+# Bytes of new pre-tokens that are merged together, unless one alone is longer.
+MERGED_BYTES = 1_000_000
 
 
 class RankQueue:
@@ -173,8 +178,16 @@ class Encoder:
             for (place, _), packed in zip(waiting, self.merge([raw for _, raw in waiting]), strict=True):
                 self.ids[place] = packed
 
-    def encode_batch(self, texts: list[str]) -> list[bytes]:
+    def encode_batch(self, texts: list[str]) -> Iterator[bytes]:
         """The packed ids of each text."""
+        start = size = 0
+        for stop, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= MERGED_CHARACTERS or stop == len(texts):
+                yield from self._encode_together(texts[start:stop])
+                start, size = stop, 0
+
+    def _encode_together(self, texts: list[str]) -> list[bytes]:
         if len(self.ids) > REMEMBERED_WORDS:
             self.ids.clear()
             self.places = collections.defaultdict(itertools.count().__next__)
@@ -199,14 +212,18 @@ def encoder(content: bytes, pattern: str = SPLIT_PATTERN) -> Encoder:
     return Encoder(read_ranks(content), pattern)
 
 
+def _ranks(df: DataFrame, ranks_path: str) -> Broadcast[bytes]:
+    """The content of the rank file, which Spark's driver opens, for all executors."""
+    with open(ranks_path, "rb") as file:
+        return df.sparkSession.sparkContext.broadcast(file.read())
+
+
 def encode(docs: DataFrame, ranks_path: str, text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """``docs`` with ``token_ids``, the packed ids of each whole text.
+    """``docs`` with ``token_ids``, the packed ids of each whole text by a .tiktoken file.
 
-    ``ranks_path`` is a .tiktoken file that Spark's driver can open; its content goes to the
-    executors with the job. Strings of special tokens are ordinary text. A null or
-    empty text has no ids. An existing column ``token_ids`` is replaced."""
-    with open(ranks_path, "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    Strings of special tokens are ordinary text. A null or empty text has no ids. An
+    existing column ``token_ids`` is replaced."""
+    ranks = _ranks(docs, ranks_path)
 
     @F.pandas_udf("binary")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -220,9 +237,8 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", pattern: str =
 def decode(encoded: DataFrame, ranks_path: str, ids: str = "token_ids") -> DataFrame:
     """``encoded`` with ``decoded``, the UTF-8 bytes that the packed ids stand for.
 
-    No ids, or null, give no bytes."""
-    with open(ranks_path, "rb") as file:
-        ranks = encoded.sparkSession.sparkContext.broadcast(file.read())
+    No ids, or null, give no bytes. An existing column ``decoded`` is replaced."""
+    ranks = _ranks(encoded, ranks_path)
 
     @F.pandas_udf("binary")
     def content(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -231,3 +247,17 @@ def decode(encoded: DataFrame, ranks_path: str, ids: str = "token_ids") -> DataF
             yield pd.Series([own.decode(p or b"") for p in packed], dtype=object)
 
     return encoded.withColumn("decoded", content(F.col(ids)))
+
+
+def encode_and_decode(docs: DataFrame, ranks_path: str, text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``docs`` with ``token_ids`` and ``decoded`` as by encode and decode, in one pass of one Python worker."""
+    ranks = _ranks(docs, ranks_path)
+
+    @F.pandas_udf("token_ids binary, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        own = encoder(ranks.value, pattern)
+        for texts in batches:
+            ids = list(own.encode_batch([t or "" for t in texts]))
+            yield pd.DataFrame({"token_ids": ids, "decoded": [own.decode(i) for i in ids]}, dtype=object)
+
+    return with_fields(docs, both(F.col(text)), "token_ids", "decoded")

@@ -75,8 +75,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Every document as token ids and decoded again: their number and digests of both."""
-    encoded = byte_bpe.encode(table(spark, root, "documents").select("doc_id", "text"), ranks_path()).drop("text")
-    both = byte_bpe.decode(encoded, ranks_path())
+    both = byte_bpe.encode_and_decode(table(spark, root, "documents").select("doc_id", "text"), ranks_path())
     return both.select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
