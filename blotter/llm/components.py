@@ -1,0 +1,37 @@
+"""Union-find over tables: the connected components of any number of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _hang_on_smallest(links: DataFrame, larger: bool) -> DataFrame:
+    """Every node's neighbours linked to the smallest of them and the node.
+
+    ``larger``: only the neighbours larger than the node move; otherwise the smaller ones
+    and the node itself do. Alternating both flattens every component to a star."""
+    if larger:
+        sides = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = sides.groupBy("a").agg(F.min("b").alias("low"))
+        moved = sides.filter("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
+    else:
+        lowest = links.groupBy("a").agg(F.min("b").alias("low"))
+        moved = links.join(lowest, "a").select(F.explode(F.array(F.struct("b", "low"), F.struct(F.col("a").alias("b"), "low"))).alias("m"))
+        moved = moved.select(F.col("m.b").alias("a"), F.col("m.low").alias("b"))
+    return moved.filter("a != b").distinct()
+
+
+def connected(links: DataFrame) -> DataFrame:
+    """node, component: for each node of ``links`` (columns a and b) the smallest one it is
+    connected with, for all nodes but those smallest ones themselves.
+
+    Null ends, links of a node to itself and repeated links don't matter."""
+    ends = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), F.lit(0).alias("_")).filter("a != b")
+    now = ends.select("a", "b").distinct().checkpoint()
+    digest = F.struct(F.count("*"), F.sum(F.hash("a", "b").cast("long")))
+    before, state = None, now.agg(digest).first()[0]
+    while state != before:
+        now = _hang_on_smallest(_hang_on_smallest(now, larger=True), larger=False).checkpoint()
+        before, state = state, now.agg(digest).first()[0]
+    return now.select(F.col("a").alias("node"), F.col("b").alias("component"))

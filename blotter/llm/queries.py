@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import byte_bpe, chat_format, language_mixture, main_text, quality_net, secrets
+from blotter.llm import byte_bpe, chat_format, language_mixture, main_text, near_duplicates, quality_net, secrets
 
 LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 4, 2
 QUALITY_FOLDS, QUALITY_HELD_OUT = 5, 0
@@ -86,3 +86,8 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     texts = main_text.extract(table(spark, root, "pages").select("page_id", "url", "html"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its group of near duplicates."""
+    return near_duplicates.near_duplicates(table(spark, root, "documents"))
