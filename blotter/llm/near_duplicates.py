@@ -8,8 +8,9 @@
    any slot: after one or two steps for most documents.
 3. Documents that agree in all slots of a band meet in a bucket. Each is first compared with
    the smallest document of its buckets that looks most alike; what still lies in different
-   components then is compared pair by pair, within a bucket and where sketches of the
-   signatures allow it. Copies of one text are thus joined without listing their pairs.
+   components then is compared pair by pair, within a bucket and where a bound on the
+   sets' difference allows a link. Copies of one text are thus joined without listing
+   their pairs, and texts that are merely similar are left out early.
 4. Every link is confirmed on the full sets, and union-find gives the groups.
 """
 
@@ -32,8 +33,8 @@ SLOTS = 256
 # 100 bands of 10 slots miss a pair of similarity 0.85 about once in a million; unlike pairs
 # of 0.6 meet in one bucket in two.
 BANDS, BAND_SLOTS = 100, 10
-# Of 256 sketched bits, a pair of similarity 0.85 has 19 different ones, 45 once in a billion.
-SKETCH_BITS_APART = 45
+# Bins of a set whose numbers of shingles are kept as even or odd.
+PARITIES = 1024
 # Elements walked together; signatures of parts combine by their minimum.
 WALKED = 4096
 
@@ -114,43 +115,54 @@ def _sketch(text: str | None, size: int) -> tuple:
     if not len(elements):
         return 0, 0, 0, None, None
     slots = mixed(signature(elements))
-    bits = np.packbits((slots & np.uint64(1)).astype(np.uint8)).view(np.int64)
+    odd = np.bincount((elements >> np.uint64(54)).astype(np.intp), minlength=PARITIES).astype(np.uint8) & 1
     bands = ((slots[_BAND_SLOTS] >> np.uint64(8)) * _BAND_CODES).sum(1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
     total = elements.sum(dtype=np.uint64).view(np.int64)
     other = mixed(elements ^ _STEP).sum(dtype=np.uint64).view(np.int64)
-    return len(elements), int(total), int(other), bits, mixed(bands).view(np.int64)
+    return len(elements), int(total), int(other), np.packbits(odd).view(np.int64), mixed(bands).view(np.int64)
 
 
 def sketches(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
-    """key, n_shingles, digest_a and digest_b of the set, sketch (bits of the signature) and bands."""
+    """key, n_shingles, digest_a and digest_b of the set, parities and bands."""
 
-    @F.pandas_udf("n_shingles long, digest_a long, digest_b long, sketch array<long>, bands array<long>")
+    @F.pandas_udf("n_shingles long, digest_a long, digest_b long, parities array<long>, bands array<long>")
     def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             rows = [_sketch(t, size) for t in texts]
-            yield pd.DataFrame(rows, columns=["n_shingles", "digest_a", "digest_b", "sketch", "bands"])
+            yield pd.DataFrame(rows, columns=["n_shingles", "digest_a", "digest_b", "parities", "bands"])
 
-    fields = ("n_shingles", "digest_a", "digest_b", "sketch", "bands")
+    fields = ("n_shingles", "digest_a", "digest_b", "parities", "bands")
     return with_fields(docs.select(F.col(key).alias("key"), F.col(text).alias("_text")), sketch(F.col("_text")), *fields).drop("_text")
 
 
 def bits_apart(a: Column, b: Column) -> Column:
-    return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(SLOTS // 64)), F.lit(0))
+    return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(PARITIES // 64)), F.lit(0))
 
 
-def alike(docs: DataFrame, pairs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a and b) whose full sets are linked."""
+def may_link(a: Column, b: Column, percent: int) -> Column:
+    """False only if two sets can't be linked: sets with different parities of a bin differ
+    in that bin, so they differ in as many shingles as they have different parities."""
+    sizes = a["n_shingles"] + b["n_shingles"]
+    ratio = 100 * F.least(a["n_shingles"], b["n_shingles"]) >= percent * F.greatest(a["n_shingles"], b["n_shingles"])
+    return ratio & ((100 + percent) * bits_apart(a["parities"], b["parities"]) <= (100 - percent) * sizes)
+
+
+def full_sets(docs: DataFrame, keys: DataFrame, key: str, text: str, size: int) -> DataFrame:
+    """key and shingles, the whole set, of the documents in ``keys``."""
 
     @F.pandas_udf("array<long>")
     def full_set(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([shingles(t, size).view(np.int64) for t in texts], dtype=object)
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("_text")).join(wanted, "key", "left_semi")
-    sets = texts.select("key", full_set("_text").alias("_set")).checkpoint()
-    both = pairs.join(sets.select(F.col("key").alias("a"), F.col("_set").alias("_a")), "a")
-    both = both.join(sets.select(F.col("key").alias("b"), F.col("_set").alias("_b")), "b")
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("_text")).join(keys.select("key").distinct(), "key", "left_semi")
+    return texts.select("key", full_set("_text").alias("shingles")).checkpoint()
+
+
+def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a and b) whose full sets are linked."""
+    both = pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("_a")), "a")
+    both = both.join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("_b")), "b")
     shared = F.size(F.array_intersect("_a", "_b"))
     return both.filter(100 * shared >= percent * (F.size("_a") + F.size("_b") - shared)).select("a", "b")
 
@@ -178,24 +190,31 @@ def near_duplicates(
     shared = entries.groupBy("band").agg(F.min("key").alias("lowest"), F.max("key").alias("_last")).filter("lowest < _last")
     members = entries.join(shared.select("band", "lowest"), "band").checkpoint()
 
-    sized = distinct.select("key", "n_shingles", "sketch")
-    near = lambda a, b: (100 * F.least(a["n_shingles"], b["n_shingles"]) >= percent * F.greatest(a["n_shingles"], b["n_shingles"])) & (bits_apart(a["sketch"], b["sketch"]) <= SKETCH_BITS_APART)
-    to_lowest = members.filter("key != lowest").select("key", "lowest").distinct()
-    a, b = sized.alias("a"), sized.select(F.col("key").alias("lowest"), F.struct("n_shingles", "sketch").alias("other"))
-    stars = to_lowest.join(a, "key").join(b, "lowest").withColumn("own", F.struct("n_shingles", "sketch")).filter(near(F.col("own"), F.col("other")))
-    best = stars.groupBy("key").agg(F.min_by("lowest", F.struct(bits_apart(F.col("own.sketch"), F.col("other.sketch")), "lowest")).alias("b"))
-    links = alike(docs, best.select(F.col("key").alias("a"), "b").checkpoint(), key, text, size, percent).checkpoint()
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.checkpoint()
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("key"))
+        return alike(pairs, full_sets(docs, ends, key, text, size), percent).checkpoint()
+
+    sized = distinct.select("key", "n_shingles", "parities")
+    own, other = F.struct("n_shingles", "parities").alias("own"), F.struct("n_shingles", "parities").alias("other")
+    stars = members.filter("key != lowest").select("key", "lowest").distinct()
+    stars = stars.join(sized.select("key", own), "key").join(sized.select(F.col("key").alias("lowest"), other), "lowest")
+    stars = stars.filter(may_link(F.col("own"), F.col("other"), percent))
+    closest = F.struct(bits_apart(F.col("own.parities"), F.col("other.parities")), "lowest")
+    links = confirmed(stars.groupBy(F.col("key").alias("a")).agg(F.min_by("lowest", closest).alias("b")))
 
     # What is left: pairs of one bucket that lie in different components so far.
     grouped = members.select("key", "band").join(connected(links).withColumnRenamed("node", "key"), "key", "left")
     grouped = grouped.select("key", "band", F.coalesce("component", "key").alias("component")).checkpoint()
     split = grouped.groupBy("band").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).filter("_a < _b").select("band")
-    open_members = grouped.join(split, "band").join(sized, "key")
-    row = F.struct("key", "component", "n_shingles", "sketch")
-    left, right = open_members.select("band", row.alias("x")), open_members.select("band", row.alias("y"))
-    apart = (F.col("x.key") < F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & near(F.col("x"), F.col("y"))
-    rest = left.join(right, (left["band"] == right["band"]) & apart).select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct()
-    more = alike(docs, rest.checkpoint(), key, text, size, percent)
+    open_members = grouped.join(split, "band").checkpoint()
+    row = F.struct("key", "component", "n_shingles", "parities")
+    open_members = open_members.join(sized, "key").select("band", row.alias("x"))
+    other = open_members.select(F.col("band").alias("_band"), F.col("x").alias("y"))
+    x, y = F.col("x"), F.col("y")
+    apart = (x["key"] < y["key"]) & (x["component"] != y["component"]) & may_link(x, y, percent)
+    rest = open_members.join(other, (F.col("band") == F.col("_band")) & apart).select(x["key"].alias("a"), y["key"].alias("b"))
+    more = confirmed(rest.distinct())
 
     groups = connected(links.unionByName(more))
     of_first = firsts.join(groups, firsts["first"] == groups["node"], "left").select(*same_set, F.coalesce("component", "first").alias("_group"))
