@@ -122,7 +122,8 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Langua
         for batch in batches:
             for language, content in zip(batch["lang"], batch["text"], strict=True):
                 sums[language] = sums.get(language, 0) + ngram_counts(content)
-        yield pd.DataFrame({"lang": list(sums), "counts": [s.tolist() for s in sums.values()]})
+        if sums:
+            yield pd.DataFrame({"lang": list(sums), "counts": [s.tolist() for s in sums.values()]})
 
     parts = sample.select("lang", "text").mapInPandas(count_part, "lang string, counts array<long>")
     spread = parts.select("lang", F.posexplode("counts").alias("bin", "n")).filter("n > 0")

@@ -63,12 +63,12 @@ def _powers(n: int) -> np.ndarray:
     return _POWERS
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """A 64-bit hash of each word. Words are what stands between ASCII white space, with A-Z
-    in lower case."""
+def word_hashes(text: str | None, breaks: np.ndarray = _SPACE) -> np.ndarray:
+    """A 64-bit hash of each word. Words are what stands between bytes marked in ``breaks``,
+    ASCII white space by default, with A-Z in lower case."""
     raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass").translate(_LOWER), np.uint8)
     in_word = np.zeros(len(raw) + 2, bool)
-    in_word[1:-1] = ~_SPACE[raw]
+    in_word[1:-1] = ~breaks[raw]
     edges = np.flatnonzero(in_word[1:] != in_word[:-1])
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):

@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import byte_bpe, chat_format, language_mixture, main_text, near_duplicates, quality_net, secrets
+from blotter.llm import (
+    byte_bpe,
+    chat_format,
+    decontamination,
+    language_mixture,
+    line_templates,
+    main_text,
+    near_duplicates,
+    quality_net,
+    secrets,
+)
 
 LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 4, 2
 QUALITY_FOLDS, QUALITY_HELD_OUT = 5, 0
@@ -91,3 +101,15 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its group of near duplicates."""
     return near_duplicates.near_duplicates(table(spark, root, "documents"))
+
+
+def leaked_items(spark: SparkSession, root: str) -> DataFrame:
+    """Every test item that a document holds; documents without one are left out."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    found = decontamination.find_leaks(docs, table(spark, root, "benchmark"))
+    return found.select("doc_id", F.inline("leaks"))
+
+
+def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents."""
+    return line_templates.drop_boilerplate(table(spark, root, "documents")).select("doc_id", "dropped_lines", "text")
