@@ -15,6 +15,7 @@ from blotter.llm import (
     line_templates,
     main_text,
     near_duplicates,
+    neighbour_graph,
     quality_net,
     secrets,
 )
@@ -113,3 +114,9 @@ def leaked_items(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines whose template recurs across documents."""
     return line_templates.drop_boilerplate(table(spark, root, "documents")).select("doc_id", "dropped_lines", "text")
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings of every 20th one."""
+    vectors = table(spark, root, "embeddings")
+    return neighbour_graph.nearest(vectors, vectors.filter("vec_id % 20 = 0"), 20)
