@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.session import use_shared_checkpoints
+
 START, END = "<|im_start|>", "<|im_end|>"
 
 
@@ -56,6 +58,7 @@ def ranked_branches(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     leaf). Of the others, the k-th has message_id and up, the message 2**k above it.
     A message whose parent isn't there is a root. Messages that answer each other in a
     circle have no root and belong to no branch."""
+    use_shared_checkpoints(messages.sparkSession)
     links = messages.select("message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score"))
     known = links.select(F.col("message_id").alias("up"))
     reach = links.join(known, F.col("parent_id") == F.col("up"), "left").select(

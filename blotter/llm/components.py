@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.session import use_shared_checkpoints
+
 
 def _hang_on_smallest(links: DataFrame, larger: bool) -> DataFrame:
     """Every node's neighbours linked to the smallest of them and the node.
@@ -27,6 +29,7 @@ def connected(links: DataFrame) -> DataFrame:
     connected with, for all nodes but those smallest ones themselves.
 
     Null ends, links of a node to itself and repeated links don't matter."""
+    use_shared_checkpoints(links.sparkSession)
     ends = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), F.lit(0).alias("_")).filter("a != b")
     now = ends.select("a", "b").distinct().checkpoint()
     digest = F.struct(F.count("*"), F.sum(F.hash("a", "b").cast("long")))

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.session import use_shared_checkpoints
+
 # Documents that must hold a template for it to be boilerplate.
 DOCUMENTS = 10
 # Leading tokens that choose the leaf.
@@ -41,6 +43,7 @@ def _in_documents(df: DataFrame, keys: list[str], documents: int) -> DataFrame:
 def boilerplate_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", documents: int = DOCUMENTS) -> DataFrame:
     """key, places (of boilerplate lines, from 0) and copied: whether the document is
     mostly boilerplate. Documents without a boilerplate line are left out."""
+    use_shared_checkpoints(docs.sparkSession)
     own = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).filter(F.col(text).isNotNull() & F.col(key).isNotNull())
     lines = own.select("_key", F.posexplode(F.split("_text", "\n")).alias("_place", "_line"))
     lines = lines.select("_key", "_place", F.inline(F.array(F.struct(tokens_of(F.col("_line")).alias("_tokens")))))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.columns import with_fields
 from blotter.llm.components import connected
+from blotter.session import use_shared_checkpoints
 
 SHINGLE = 5
 # Links are 100 * intersection >= PERCENT * union.
@@ -178,6 +179,7 @@ def near_duplicates(
     Keys are unique numbers; a row without a key is left out."""
     if percent < PERCENT:
         raise ValueError(f"the bands find links of {PERCENT} percent and more")
+    use_shared_checkpoints(docs.sparkSession)
     docs = docs.filter(F.col(key).isNotNull())
     all_docs = sketches(docs, key, text, size).checkpoint()
     same_set = ["n_shingles", "digest_a", "digest_b"]

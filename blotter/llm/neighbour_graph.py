@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.session import use_shared_checkpoints
+
 # Vectors of a leaf, about; rows that the split points are taken from, at most.
 LEAF, SAMPLE = 800, 20_000
 TREES, LEAF_NEIGHBOURS = 16, 12
@@ -177,6 +179,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, n: int = 20, key: str = "vec
     is the inner product in double precision, ties go to the smaller key. Vectors that are
     null, zero or hold a null or non-finite component take no part. All vectors have the
     same length, and keys are unique."""
+    use_shared_checkpoints(vectors.sparkSession)
     rows = usable(vectors, key, vector)
     codes = as_codes(rows).checkpoint()
     links = best(first_links(codes, codes.count()), LINKS).checkpoint()

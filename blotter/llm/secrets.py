@@ -44,14 +44,15 @@ def labelled_samples(docs: DataFrame, text: str = "text", words: int = SAMPLED_W
     token = F.explode(F.regexp_extract_all(F.col(text), F.lit("[A-Za-z]{3,}"), F.lit(0)))
     some = docs.select(text).withColumn("_h", F.xxhash64(text)).orderBy("_h").limit(words // 10).select(token.alias("w"))
     chosen = some.distinct().orderBy(F.xxhash64("w"), "w").limit(words)
-    low, digest = F.lower("w"), F.unhex(F.sha2("w", 256))
+    low = F.lower("w")
+    keys = [F.regexp_replace(F.base64(F.unhex(F.sha2(F.concat("w", F.lit(salt)), 512))), "=", "") for salt in "abcd"]
     other = F.reverse(F.split(F.lower("w"), "(?<=[aeiou])"))
     ordinary = [
         low, F.upper("w"), F.initcap("w"), F.concat_ws("_", low, F.element_at(other, 1), low),
         F.concat(low, F.initcap(F.element_at(other, 1)), F.initcap("w")), F.concat_ws("-", low, F.array_join(other, "-")),
         F.concat(low, F.lit("_"), F.length("w").cast("string")), F.concat_ws("/", low, F.element_at(other, -1), low),
     ]
-    random = [F.sha1("w"), F.sha2("w", 256), F.regexp_replace(F.base64(digest), "=", ""), F.base64(F.unhex(F.md5("w")))]
+    random = [F.sha1("w"), *keys]
     pairs = [F.struct(c.alias("value"), F.lit(flag).alias("is_random")) for cs, flag in ((ordinary, False), (random, True)) for c in cs]
     return chosen.select(F.inline(F.array(*pairs)))
 
