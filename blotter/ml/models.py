@@ -137,13 +137,12 @@ def compare_models(
     rows, rank the forest's feature importances, and save the one with the best test AUC,
     with its feature stages, to ``save_path``."""
     fitted = fitted or {name: fit(prepared, name) for name in MODEL_NAMES}
-    tables = {name: test_metrics(f, prepared).cache() for name, f in fitted.items()}
-    aucs = {name: (t.select("auc").first()[0] or 0.0) for name, t in tables.items()}
+    metrics = {name: test_metrics(f, prepared) for name, f in fitted.items()}
+    rows = {name: m.first() for name, m in metrics.items()}
+    aucs = {name: row["auc"] or 0.0 for name, row in rows.items()}
     best = max(MODEL_NAMES, key=lambda n: (aucs[n], -MODEL_NAMES.index(n)))
     full_pipeline(prepared, fitted[best].model).save(save_path)
-    table = tables[MODEL_NAMES[0]]
-    for name in MODEL_NAMES[1:]:
-        table = table.unionByName(tables[name])
+    table = spark.createDataFrame([rows[name] for name in MODEL_NAMES], metrics[MODEL_NAMES[0]].schema)
     ranked = importances(spark, fitted["random_forest"].model)
     return Comparison(table, fitted, best, save_path, ranked, aucs)
 
@@ -171,7 +170,8 @@ def tune_forest(
     parallelism: int = 4,
 ) -> DataFrame:
     """Three-fold cross-validation of the forest over tree count and depth, by AUC; the
-    best setting is refit on all training rows, saved, and its test AUC reported."""
+    best setting is refit on all training rows, saved with its feature stages, and its test
+    AUC reported."""
     rf = forest(prepared)
     params = (
         ParamGridBuilder().addGrid(rf.numTrees, list(grid["num_trees"])).addGrid(rf.maxDepth, list(grid["max_depth"])).build()
@@ -191,7 +191,7 @@ def tune_forest(
         cv_model = cv.fit(train)
     finally:
         train.unpersist()
-    cv_model.bestModel.save(save_path)
+    full_pipeline(prepared, cv_model.bestModel).save(save_path)
     test_auc = roc_auc(score(cv_model.bestModel, prepared.test), "probability").first()["auc"]
     metrics = list(cv_model.avgMetrics)
     best_i = max(range(len(metrics)), key=lambda i: (metrics[i], -i))

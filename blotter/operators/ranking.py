@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.session import use_shared_checkpoints
+
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
@@ -31,7 +33,10 @@ def running_totals_before(
     aggregate to one row per ordered key first.
     """
     parts = _partitions(df, num_partitions)
-    ranged = df.repartitionByRange(parts, *order).withColumn("_range_part", F.spark_partition_id())
+    # Range boundaries are sampled each time they are computed. Rows and totals must agree on
+    # them, so the partitioned rows are written once and read by both.
+    use_shared_checkpoints(df.sparkSession)
+    ranged = df.repartitionByRange(parts, *order).withColumn("_range_part", F.spark_partition_id()).checkpoint()
     within = Window.partitionBy("_range_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.select(
         "*", *[F.coalesce(F.sum(v).over(within), F.lit(0)).alias(f"_local_{v}") for v in values]

@@ -195,8 +195,8 @@ WHERE flag IS NOT NULL
 def keep_valid_flags(spark: SparkSession, root: str) -> DataFrame:
     """Filtered-export records whose arrest flag (field 6) reads as true or false."""
     body = _filtered_body(spark, root).filter(strip_ws("line") != "")
-    flags = body.select("file_name", "line_no", parse_flag(csv_value(F.get(csv_tokens("line"), 6))).alias("arrest"))
-    return flags.filter(F.col("arrest").isNotNull())
+    flags = materialize(body, arrest=parse_flag(csv_value(F.get(csv_tokens("line"), 6))))
+    return flags.filter(F.col("arrest").isNotNull()).select("file_name", "line_no", "arrest")
 
 
 PARSE_ARREST_FLAGS_SQL = f"""
@@ -393,20 +393,21 @@ def classify_export_records(lines: DataFrame) -> DataFrame:
 
     Each record is found by the CSV reading (blank lines and header lines skipped) and is
     accepted when it has its layout's width and an integer ID; otherwise it is kept with
-    its raw line and a reason ('field_count' or 'bad_id') for quarantine.
+    its raw line and a reason ('no_header', 'field_count' or 'bad_id') for quarantine.
     """
-    recs = csv_records(lines, INCIDENT_HEADERS)
+    recs = csv_records(lines, INCIDENT_HEADERS, headless=True)
     # Stage 1: cut each wanted raw value out of the tokens once.
     raw = recs.select(
         "file_name",
         "line_no",
         "line",
+        F.col("pos_id").isNotNull().alias("_headed"),
         F.coalesce(F.col("n_fields") == expected_fields(), F.lit(False)).alias("_width_ok"),
         *[value_at(F.col(f"pos_{alias}")).alias(f"_{alias}") for alias in INCIDENT_HEADERS],
     )
     # Stage 2: the accept decision.
     decided = raw.withColumn("_id", to_integer("_id", "bigint")).withColumn(
-        "_accepted", F.col("_width_ok") & F.col("_id").isNotNull()
+        "_accepted", F.col("_headed") & F.col("_width_ok") & F.col("_id").isNotNull()
     )
 
     def typed(c, name):
@@ -427,7 +428,7 @@ def classify_export_records(lines: DataFrame) -> DataFrame:
         typed(parse_flag("_domestic"), "domestic"),
         typed(to_integer("_district"), "district"),
         typed(to_integer("_year"), "year"),
-        F.when(~F.col("_width_ok"), "field_count").when(F.col("_id").isNull(), "bad_id").alias("reason"),
+        F.when(~F.col("_headed"), "no_header").when(~F.col("_width_ok"), "field_count").when(F.col("_id").isNull(), "bad_id").alias("reason"),
         F.when(~F.col("_accepted"), F.col("line")).alias("line"),
         F.when(F.col("_accepted"), "accepted").otherwise("rejected").alias("status"),
     )

@@ -26,45 +26,26 @@ from blotter.ml.models import (
     score_with_saved,
     tune_forest,
 )
-from blotter.operators.joins import broadcast_if_small
-from blotter.operators.partitions import spread
 from blotter.plans.sqltext import parse_ts
 from blotter.session import fresh_path
 from blotter.sources.tables import RECORDS, read_table
 
 log = logging.getLogger(__name__)
-_PREPARED: dict[tuple[str, str], Prepared] = {}
-_FITTED: dict[tuple[str, str, str], Fitted] = {}
-_COMPARED: dict[tuple[str, str], Comparison] = {}
-
-
-def _key(spark: SparkSession, root: str) -> tuple[str, str]:
-    return (spark.sparkContext.applicationId, root)
 
 
 def prepared(spark: SparkSession, root: str) -> Prepared:
     """Feature pipeline fitted on the training rows of ``root``'s incident table, with the
-    featurised model rows written once to the shared folder and read back: later queries
-    and every model fit read that table instead of re-parsing the incident records, and
-    a lost executor re-reads files rather than replaying the lineage."""
-    k = _key(spark, root)
-    if k not in _PREPARED:
-        rows = model_rows(spread(read_table(spark, root, RECORDS))).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            pipeline = feature_pipeline().fit(rows.filter(F.col("split") == "train"))
-            path = fresh_path(spark, "model-rows")
-            pipeline.transform(rows).write.mode("errorifexists").parquet(path)
-        finally:
-            rows.unpersist()
-        _PREPARED[k] = Prepared(pipeline, spark.read.parquet(path))
-    return _PREPARED[k]
-
-
-def fitted(spark: SparkSession, root: str, name: str) -> Fitted:
-    k = (*_key(spark, root), name)
-    if k not in _FITTED:
-        _FITTED[k] = fit(prepared(spark, root), name)
-    return _FITTED[k]
+    featurised model rows written once to the shared folder and read back: every use of
+    them reads that table instead of re-parsing the incident records, and a lost executor
+    re-reads files rather than replaying the lineage."""
+    rows = model_rows(read_table(spark, root, RECORDS)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        pipeline = feature_pipeline().fit(rows.filter(F.col("split") == "train"))
+        path = fresh_path(spark, "model-rows")
+        pipeline.transform(rows).write.mode("errorifexists").parquet(path)
+    finally:
+        rows.unpersist()
+    return Prepared(pipeline, spark.read.parquet(path))
 
 
 # --- feature rows -------------------------------------------------------------------------
@@ -151,11 +132,10 @@ scored AS (SELECT f.label, r.score FROM feat f JOIN rate r USING (primary_type)
 
 
 def type_rate_scored(spark: SparkSession, root: str) -> DataFrame:
-    """Test rows scored with the arrest share of their offence type among training rows.
-    The share table has one row per type; it is broadcast after its size is checked."""
+    """Test rows scored with the arrest share of their offence type among training rows."""
     prep = prepared(spark, root)
     rates = prep.train.groupBy("primary_type").agg(F.avg("label").alias("score"))
-    return prep.test.join(broadcast_if_small(rates), "primary_type").select("id", "updated_on", "label", "score")
+    return prep.test.join(rates, "primary_type").select("id", "updated_on", "label", "score")
 
 
 TYPE_RATE_ROC_AUC_SQL = _TYPE_RATE_SCORED + """,
@@ -222,7 +202,8 @@ def type_rate_classification_metrics(spark: SparkSession, root: str) -> DataFram
 # --- classifiers ------------------------------------------------------------------------
 
 def _fit_and_score(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return score(fitted(spark, root, name).model, prepared(spark, root).test)
+    prep = prepared(spark, root)
+    return score(fit(prep, name).model, prep.test)
 
 
 def fit_logistic_arrest(spark: SparkSession, root: str) -> DataFrame:
@@ -242,37 +223,37 @@ def fit_boosted_trees_arrest(spark: SparkSession, root: str) -> DataFrame:
 
 def forest_feature_importances(spark: SparkSession, root: str) -> DataFrame:
     """The random forest's feature importances, named and ranked."""
-    return importances(spark, fitted(spark, root, "random_forest").model)
+    return importances(spark, fit(prepared(spark, root), "random_forest").model)
 
 
-def comparison(spark: SparkSession, root: str) -> Comparison:
-    """Compare the three classifiers once per application and table root; the best model
-    by test AUC is saved below the shared folder."""
-    k = _key(spark, root)
-    if k not in _COMPARED:
-        models = {name: fitted(spark, root, name) for name in MODEL_NAMES}
-        path = fresh_path(spark, "best-arrest-model")
-        _COMPARED[k] = compare_models(spark, prepared(spark, root), path, models)
-        log.info("best arrest model by test AUC: %s, saved to %s", _COMPARED[k].best, path)
-    return _COMPARED[k]
+def comparison(spark: SparkSession, prep: Prepared) -> Comparison:
+    """Compare the three classifiers; the best model by test AUC is saved below the shared folder."""
+    path = fresh_path(spark, "best-arrest-model")
+    compared = compare_models(spark, prep, path)
+    log.info("best arrest model by test AUC: %s, saved to %s", compared.best, path)
+    return compared
 
 
 def arrest_model_comparison_job(spark: SparkSession, root: str) -> DataFrame:
     """Train the three classifiers and compare them on held-out rows in one table: AUC,
     accuracy, class-1 precision, recall and F1, confusion cells and training time. The
     forest's importances are ranked and the best model by test AUC is saved."""
-    return comparison(spark, root).table
+    return comparison(spark, prepared(spark, root)).table
 
 
 def saved_model_scoring_job(spark: SparkSession, root: str) -> DataFrame:
     """Reload the model the comparison saved and score every model row of a known type,
     training and test alike."""
-    saved = comparison(spark, root).best_path
+    prep = prepared(spark, root)
+    saved = comparison(spark, prep).best_path
     raw_inputs = ["id", "updated_on", "primary_type", "domestic_text", "district", "hour", "label", "split"]
-    return score_with_saved(spark, saved, prepared(spark, root).rows.select(*raw_inputs))
+    return score_with_saved(spark, saved, prep.rows.select(*raw_inputs))
 
 
 def forest_tuning_job(spark: SparkSession, root: str) -> DataFrame:
     """Three-fold cross-validated search over 50/100/200 trees and depth 3/5/10 by AUC;
     the best setting is refit on all training rows, saved, and its test AUC reported."""
-    return tune_forest(spark, prepared(spark, root), fresh_path(spark, "tuned-forest"))
+    path = fresh_path(spark, "tuned-forest")
+    table = tune_forest(spark, prepared(spark, root), path)
+    log.info("tuned forest with its feature stages saved to %s", path)
+    return table

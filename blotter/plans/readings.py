@@ -86,5 +86,8 @@ def profile_readings(df: DataFrame) -> ReadingProfile:
 
 def reading_profile_job(spark: SparkSession, root: str) -> DataFrame:
     """Per-column profile of the sensor readings (position, type, rows, missing, count and
-    statistics of the reading columns)."""
-    return profile_readings(readings(spark, root)).columns
+    statistics of the reading columns); prints the table's shape and its first five rows."""
+    profile = profile_readings(readings(spark, root))
+    profile.shape.show()
+    profile.preview.show(truncate=False)
+    return profile.columns

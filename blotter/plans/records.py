@@ -743,3 +743,38 @@ def district_year_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per district (null as its own group) and stored year: the per-district trend.
     Rows without a year are left out."""
     return count_by(records(spark, root).filter(F.col("year").isNotNull()), "district", "year")
+
+
+BLOCK_HOTSPOTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, block) AS INTEGER) AS rank, block, n, n / total AS share, incidents
+FROM (SELECT block, count(*) AS n, count(DISTINCT id) AS incidents, sum(count(*)) OVER () AS total FROM crime_records GROUP BY block)
+ORDER BY n DESC, block LIMIT 10
+"""
+
+
+def block_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent street blocks, their share of all rows and the number of
+    incidents behind them. Rows are counted per block and id first, so a block that holds
+    a tenth of the table is no more work for one task than others."""
+    rows = read_table(spark, root, RECORDS).select("block", "id")
+    per_incident = rows.groupBy("block", "id").agg(F.count("*").alias("n"))
+    per_block = per_incident.groupBy("block").agg(F.sum("n").alias("n"), F.count("*").alias("incidents"))
+    top = per_block.orderBy(F.desc("n"), "block").limit(10)
+    rank = F.row_number().over(Window.orderBy(F.desc("n"), "block"))
+    return top.select(rank.alias("rank"), "block", "n", (F.col("n") / F.lit(max(1, rows.count()))).alias("share"), "incidents")
+
+
+LATE_DAYS = 365
+
+
+def publication_delay_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents by the days from occurrence to first publication, with the share of those
+    at most so late; arrivals more than a year late are a distribution of their own."""
+    stored = spark.read.parquet(f"{root.rstrip('/')}/{RECORDS}.parquet")  # publication times as stored, in no zone
+    first = stored.groupBy("id").agg(F.min_by("date_text", "updated_on").alias("date_text"), F.min("updated_on").alias("published"))
+    delay = F.datediff(F.to_date("published"), F.to_date(parse_us_timestamp("date_text")))
+    counts = first.select(delay.alias("delay_days")).groupBy("delay_days").agg(F.count("*").alias("incidents"))
+    counts = counts.withColumn("late", F.col("delay_days") > LATE_DAYS)
+    alike = Window.partitionBy("late")
+    so_far = F.sum("incidents").over(alike.orderBy("delay_days").rowsBetween(Window.unboundedPreceding, 0))
+    return counts.select("delay_days", "late", "incidents", (so_far / F.sum("incidents").over(alike)).alias("cumulative_share"))

@@ -31,6 +31,12 @@ def shared_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def use_shared_checkpoints(spark: SparkSession) -> None:
+    """Let DataFrame.checkpoint write to the shared folder, unless the context has one set."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared root for one run of one job."""
     return f"{shared_root(spark)}/blotter/{name}-{uuid.uuid4().hex[:12]}"

@@ -17,9 +17,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.csvline import csv_tokens, csv_value
 from blotter.functions.text import drop_trailing_cr, split_plain, strip_ws
-from blotter.operators.joins import broadcast_if_small
 from blotter.operators.materialize import materialize
-from blotter.operators.partitions import spread
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
 FULL = "full-"
@@ -49,9 +47,8 @@ def split_raw(lines: DataFrame) -> DataFrame:
     """Add ``stripped`` (line without surrounding Unicode white space) and ``fields``
     (stripped split on every comma, quotes ignored; an empty line gives one empty field)."""
     stripped = strip_ws("line")
-    return lines.select("file_name", "line_no", stripped.alias("stripped")).withColumn(
-        "fields", split_plain("stripped", ",")
-    )
+    cut = materialize(lines.select("file_name", "line_no", "line"), stripped=stripped).drop("line")
+    return materialize(cut, fields=split_plain("stripped", ","))
 
 
 def raw_field(i: int) -> Column:
@@ -92,32 +89,24 @@ def file_headers(lines: DataFrame, columns: dict[str, str]) -> tuple[DataFrame,
     return per_file, texts
 
 
-# Files of one export set: the per-file header table is broadcast up to this many files.
-MAX_BROADCAST_FILES = 1_000_000
-
-
-def csv_records(lines: DataFrame, columns: dict[str, str], skip_header_repeats: bool = True) -> DataFrame:
+def csv_records(lines: DataFrame, columns: dict[str, str], skip_header_repeats: bool = True, headless: bool = False) -> DataFrame:
     """Records of the CSV reading with their raw tokens and the header positions.
 
     Drops line 0 of each file, blank lines and, when ``skip_header_repeats``, every line
-    equal to its file's header. The slim per-file table is broadcast when its counted
-    size allows (else joined by a shuffle, which adaptive execution splits for a file
-    holding many lines); header repeats go by a broadcast anti join against the few
-    distinct header texts, on hash and exact text. A line table with fewer partitions
-    than cores (one small file) is spread over them first; tokenising is the costly step.
+    equal to its file's header. Lines of a file without a header line go too, or stay with
+    null positions if ``headless``. Adaptive execution broadcasts the slim header tables
+    when they are small, and splits a file that holds many lines when they are not.
     """
-    lines = spread(lines)
     per_file, texts = file_headers(lines, columns)
     body = lines.filter(F.col("line_no") != 0).select(
         "file_name", "line_no", drop_trailing_cr("line").alias("line")
     )
     body = body.filter(strip_ws("line") != "")
-    joined = body.join(broadcast_if_small(per_file, MAX_BROADCAST_FILES), "file_name")
+    joined = body.join(per_file, "file_name", "left" if headless else "inner")
     if skip_header_repeats:
-        repeats = broadcast_if_small(texts)
         joined = joined.join(
-            repeats,
-            (joined["header_hash"] == repeats["header_hash"]) & (joined["line"] == repeats["header"]),
+            texts,
+            (joined["header_hash"] == texts["header_hash"]) & (joined["line"] == texts["header"]),
             "left_anti",
         )
     # Tokenised once per line: the width filter and every field read use the same value.

@@ -1,5 +1,10 @@
-"""Incremental ingest: export files arriving in a folder are conformed like the batch
-ingest and appended once each, with rejected lines quarantined beside them."""
+"""Incremental ingest: export lines arriving in a folder are conformed like the batch
+ingest and appended once each, with rejected lines quarantined beside them.
+
+The lines of one export file may arrive in any order and in any number of Parquet files.
+Header lines are kept beside the output for the batches to come, and lines whose header
+hasn't arrived wait for the batch that brings it. A batch reads only what earlier batches
+have left, so a replayed one writes the same rows again."""
 
 from __future__ import annotations
 
@@ -8,15 +13,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.plans.exports import ACCEPTED_COLUMNS, CLASSIFIED_SCHEMA, classify_export_records
+from blotter.sources.exports import LINES_SCHEMA
 from blotter.streaming.sources import export_line_stream
 
 
 def _write_batch(output: str):
+    headers, waiting = f"{output}-headers", f"{output}-waiting"
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch has the same input and replaces its own partition.
-        classify_export_records(batch).write.mode("overwrite").partitionBy("status").parquet(
-            f"{output}/batch_id={batch_id}"
-        )
+        spark = batch.sparkSession
+        batch.filter("line_no = 0").write.mode("overwrite").parquet(f"{headers}/batch_id={batch_id}")
+        known = spark.read.schema(LINES_SCHEMA + ", batch_id bigint").parquet(headers).filter(F.col("batch_id") <= batch_id).drop("batch_id")
+        lines = batch.filter("line_no <> 0")
+        if batch_id > 0:
+            lines = lines.unionByName(spark.read.schema(LINES_SCHEMA).parquet(f"{waiting}/batch_id={batch_id - 1}"))
+        lines.join(known, "file_name", "left_anti").write.mode("overwrite").parquet(f"{waiting}/batch_id={batch_id}")
+        ready = lines.join(known, "file_name", "left_semi").unionByName(known)
+        classify_export_records(ready).write.mode("overwrite").partitionBy("status").parquet(f"{output}/batch_id={batch_id}")
 
     return write
 
@@ -27,7 +40,7 @@ def start_ingest_stream(
     output: str,
     checkpoint: str,
     available_now: bool = True,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     interval: str = "1 minute",
 ) -> StreamingQuery:
     """Start the ingest of ``source`` into ``output``. With ``available_now`` the query

@@ -39,7 +39,7 @@ def start_location_count_stream(
     output: str,
     checkpoint: str,
     available_now: bool = True,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     interval: str = "1 minute",
 ) -> StreamingQuery:
     """Start the running count of ``source`` into ``output``."""

@@ -20,12 +20,10 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def export_line_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Export lines as a stream; each new Parquet file of lines is picked up once, up to
-    ``files_per_batch`` files per micro-batch. Every file must hold whole export files
-    (header line included), as the export writer delivers them."""
-    return (
-        spark.readStream.schema(LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(stream_path(spark, path))
-    )
+def export_line_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Export lines as a stream; each new Parquet file of lines is picked up once. A
+    micro-batch takes all files that are there, or ``files_per_batch`` of them."""
+    reader = spark.readStream.schema(LINES_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(stream_path(spark, path))

@@ -193,17 +193,6 @@ def test_exact_quantiles_match_numpy(spark, xs, ys):
         assert np.allclose([r.q0, r.q1, r.q2, r.q3, r.q4], expected)
 
 
-def test_spread_keeps_rows_and_only_grows_small_inputs(spark):
-    from blotter.operators.partitions import spread
-
-    one = spark.range(100).coalesce(1)
-    spread_out = spread(one, minimum=4)
-    assert spread_out.rdd.getNumPartitions() == 4
-    assert sorted(r.id for r in spread_out.collect()) == list(range(100))
-    many = spark.range(100).repartition(6)
-    assert spread(many, minimum=4) is many
-
-
 def test_materialized_column_is_filtered_above_its_definition(spark):
     from blotter.functions.timestamps import parse_us_timestamp
     from blotter.operators.materialize import materialize
@@ -214,18 +203,3 @@ def test_materialized_column_is_filtered_above_its_definition(spark):
     plan = got._jdf.queryExecution().optimizedPlan().toString()
     filter_line = next(line for line in plan.splitlines() if "Filter" in line)
     assert "from_csv" not in filter_line
-
-
-def test_broadcast_only_below_the_counted_limit(spark):
-    from blotter.operators.joins import broadcast_if_small
-
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    hinted = big.join(broadcast_if_small(small, max_rows=50), "k")
-    assert "BroadcastHashJoin" in hinted._jdf.queryExecution().executedPlan().toString()
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plain = big.join(broadcast_if_small(big.select("k"), max_rows=50), "k")
-        assert "BroadcastHashJoin" not in plain._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

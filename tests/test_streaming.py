@@ -76,3 +76,27 @@ def test_location_stream_restart_counts_each_line_once(spark, sf001):
     got = {r.location: r.n for r in current_counts(spark, f"{work}/out").collect()}
     expected = {r.location: r.n for r in exports.location_count_text_job(spark, sf001).collect()}
     assert got == expected
+
+
+def test_ingest_stream_takes_an_export_file_in_pieces_and_in_any_order(spark, sf001):
+    lines, _, landing = _land(spark, sf001)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pieces = pq.read_table(f"{sf001}/crime_csv_lines.parquet")
+    size = -(-pieces.num_rows // 6)
+    for i, part in enumerate((5, 2, 0, 4, 1, 3)):  # headers arrive after some of their lines
+        pq.write_table(pieces.slice(part * size, size), f"{landing}/part-{i}.parquet")
+        if i in (1, 3, 5):  # stopped in between
+            start_ingest_stream(spark, landing, f"{work}/out", f"{work}/ck", files_per_batch=1).awaitTermination()
+    exports.ingest_exports(spark, lines, f"{work}/batch")
+    for streamed, whole in (
+        (ingested(spark, f"{work}/out"), exports.read_accepted(spark, f"{work}/batch")),
+        (quarantined(spark, f"{work}/out"), exports.read_rejected(spark, f"{work}/batch")),
+    ):
+        assert streamed.exceptAll(whole).isEmpty() and whole.exceptAll(streamed).isEmpty() and not whole.isEmpty()
+
+
+def test_lines_of_a_file_without_header_are_quarantined(spark):
+    rows = [("x/full-9.csv", 1, "1,a,b"), ("x/full-9.csv", 2, "")]  # made up
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    exports.ingest_exports(spark, spark.createDataFrame(rows, "file_name string, line_no bigint, line string"), f"{work}/batch")
+    assert [tuple(r) for r in exports.read_rejected(spark, f"{work}/batch").collect()] == [("x/full-9.csv", 1, "1,a,b", "no_header")]
