@@ -95,7 +95,7 @@ def format_branches(messages: DataFrame, branches_per_root: int = 1, trained_rol
     for k, pointer in enumerate(pointers):
         members = members.unionByName(
             members.join(pointer, "message_id").select("leaf", "rank", F.col("up").alias("message_id"), (F.col("place") - 2**k).alias("place"))
-        )
+        ).checkpoint()  # the plan would double with every pointer
     turns = members.join(messages.select("root", "message_id", "role", "text"), "message_id")
     head = F.concat(F.lit(START), escaped(F.regexp_replace("role", "\n", " ")), F.lit("\n"))
     turns = turns.select(
