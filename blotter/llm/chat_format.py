@@ -74,10 +74,11 @@ def ranked_branches(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
             F.col("message_id").alias("up"), F.col("up").alias("_up"), F.col("total").alias("_total"),
             F.col("depth").alias("_depth"), F.col("top").alias("_top"),
         )
-        reach = reach.join(above, "up", "left").select(
+        moved = open_ends.join(above, "up", "left").select(
             "message_id", F.col("_up").alias("up"), (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total"),
             (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"), F.coalesce("_top", "top").alias("top"),
-        ).checkpoint()
+        )
+        reach = moved.unionByName(reach.filter("up is null")).checkpoint()
     branches = reach.filter("up is null").join(leaves, "message_id")
     rank = F.row_number().over(Window.partitionBy("top").orderBy(F.desc("total"), "message_id"))
     return branches.select(F.col("message_id").alias("leaf"), "top", "depth", F.col("total").alias("score"), rank.alias("rank")), pointers
