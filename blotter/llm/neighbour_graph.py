@@ -172,26 +172,46 @@ def walk(graph: DataFrame, links: DataFrame, codes: DataFrame, queries: DataFram
     return found.select("query", "other", "score")
 
 
+def merge_equal(rows: DataFrame, n: int) -> DataFrame:
+    """id, vector and holders: every different vector once, under the smallest id that has
+    it, with the ``n`` smallest such ids. Spark limits the groups before it moves them."""
+    place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    first = rows.withColumn("_place", place).filter(F.col("_place") <= n)
+    return first.groupBy("vector").agg(F.min("id").alias("id"), F.collect_list("id").alias("holders")).select("id", "vector", "holders")
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, n: int = 20, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """query_id, rank, vec_id and score: for each of ``queries`` the ``n`` nearest vectors found.
 
     ``queries`` are rows of ``vectors``, by their key; a query isn't its own neighbour. Nearness
     is the inner product in double precision, ties go to the smaller key. Vectors that are
     null, zero or hold a null or non-finite component take no part. All vectors have the
-    same length, and keys are unique."""
+    same length, and keys are unique. Equal vectors are one vertex of the graph, and queries
+    with equal vectors one search."""
     use_shared_checkpoints(vectors.sparkSession)
     rows = usable(vectors, key, vector)
-    codes = as_codes(rows).checkpoint()
+    # One more than asked for, as a query may be among them itself.
+    different = merge_equal(rows, n + 1).checkpoint()
+    codes = as_codes(different).checkpoint()
     links = best(first_links(codes, codes.count()), LINKS).checkpoint()
     for _ in range(DESCENTS):
         links = descend(links, codes).checkpoint()
     graph = hoods(links, codes).checkpoint()
-    found = best(walk(graph, links, codes, queries.select(F.col(key).alias("id"))), RANKED, "query")
-    doubles = rows.select("id", F.transform("vector", lambda x: x.cast("double")).alias("vector"))
-    pairs = found.select("query", "other").join(doubles.select(F.col("id").alias("query"), F.col("vector").alias("_q")), "query")
-    pairs = pairs.join(doubles.select(F.col("id").alias("other"), F.col("vector").alias("_v")), "other")
+
+    asked = rows.join(queries.select(F.col(key).alias("id")), "id", "left_semi").withColumnRenamed("id", "query_id")
+    asked = asked.join(different.select("vector", F.col("id").alias("query")), "vector").select("query_id", "query").checkpoint()
+    searches = asked.select("query").distinct()
+    found = best(walk(graph, links, codes, searches.select(F.col("query").alias("id"))), RANKED, "query")
+    doubles = different.select("id", F.transform("vector", lambda x: x.cast("double")).alias("vector"), "holders")
+    itself = searches.withColumn("other", F.col("query"))
+    pairs = found.select("query", "other").unionByName(itself).join(doubles.select(F.col("id").alias("query"), F.col("vector").alias("_q")), "query")
+    pairs = pairs.join(doubles.select(F.col("id").alias("other"), F.col("vector").alias("_v"), "holders"), "other")
     product = F.aggregate(F.zip_with("_q", "_v", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-    ranked = pairs.select("query", "other", product.alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "other"))
-    ranked = ranked.withColumn("rank", rank).filter(F.col("rank") <= n)
-    return ranked.select(F.col("query").alias("query_id"), "rank", F.col("other").alias("vec_id"), "score")
+    ranked = pairs.select("query", product.alias("score"), "holders").select("query", "score", F.explode("holders").alias("vec_id"))
+    place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+    ranked = ranked.withColumn("_place", place).filter(F.col("_place") <= n + 1)
+    # Nearest first: by falling score, then by rising key.
+    lists = ranked.groupBy("query").agg(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("far"), "vec_id"))).alias("near"))
+    others = F.slice(F.filter("near", lambda m: m["vec_id"] != F.col("query_id")), 1, n)
+    answers = asked.join(lists, "query").select("query_id", F.posexplode(others).alias("_at", "_near"))
+    return answers.select("query_id", (F.col("_at") + 1).alias("rank"), F.col("_near.vec_id").alias("vec_id"), (-F.col("_near.far")).alias("score"))

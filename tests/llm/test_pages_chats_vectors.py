@@ -60,3 +60,14 @@ def test_neighbours_against_brute_force(spark):
         hits += len(set(part["vec_id"]) & set(np.lexsort((np.arange(2500), -exact[query]))[:10]))
     assert found["query_id"].nunique() == 50 and hits >= 0.9 * 500
     assert neighbour_graph.nearest(table.limit(0), table, 10).isEmpty()
+
+
+def test_equal_vectors_are_all_found_in_order_of_their_keys(spark):
+    rng = np.random.default_rng(4)
+    vectors = np.repeat(rng.normal(size=(30, 8)), [400] + [3] * 29, axis=0)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbour_graph.nearest(table, table.filter("vec_id % 7 = 0"), 5).toPandas()
+    exact = np.array([[sum(a * b for a, b in zip(u, v, strict=True)) for v in vectors] for u in vectors[::7]])
+    for row, query in enumerate(range(0, len(vectors), 7)):
+        order = [i for i in np.lexsort((np.arange(len(vectors)), -exact[row])) if i != query][:5]
+        assert found[found["query_id"] == query].sort_values("rank")["vec_id"].tolist() == order
