@@ -13,7 +13,7 @@ vector is in the graph. The split points of the forest come from a bounded sampl
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,11 +26,11 @@ from blotter.session import use_shared_checkpoints
 LEAF, SAMPLE = 800, 20_000
 TREES, LEAF_NEIGHBOURS = 16, 12
 # Links kept for each vector, and links to it that are followed back.
-LINKS, BACK_LINKS = 32, 16
+LINKS, BACK_LINKS = 32, 24
 DESCENTS, FOUND_TOGETHER = 2, 6
 # Vectors a query keeps as it walks, rounds it walks, and vectors it ranks exactly.
 BEAM, ROUNDS, RANKED = 100, 4, 60
-LINK = "id long, other long, score float"
+LINK, ENDS = "id long, other long, score float", ("id", "other", "score")
 
 
 def usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
@@ -50,10 +50,16 @@ def as_codes(rows: DataFrame) -> DataFrame:
     return rows.select("id", code("vector").alias("code"))
 
 
-def matrix(codes: list[bytes]) -> np.ndarray:
+def matrix(codes: Iterable[bytes]) -> np.ndarray:
+    codes = list(codes)
     return np.frombuffer(b"".join(codes), np.int8).reshape(len(codes), -1).astype(np.float32)
 
 
+def table_of(columns: tuple[str, ...], parts: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+    """One table from many short ones, each given as its columns."""
+    return pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*parts, strict=True)), strict=True)))
+
+
 def best(links: DataFrame, n: int, of: str = "id") -> DataFrame:
     """The ``n`` links of highest score for each ``of``, each other end once."""
     once = links.groupBy(of, "other").agg(F.max("score").alias("score"))
@@ -61,15 +67,15 @@ def best(links: DataFrame, n: int, of: str = "id") -> DataFrame:
     return once.withColumn("_place", place).filter(F.col("_place") <= n).drop("_place")
 
 
-def _closest(ids: np.ndarray, codes: np.ndarray, n: int, floors: np.ndarray | None = None) -> pd.DataFrame:
-    """For each vector its ``n`` nearest among the others, if nearer than its floor."""
+def _closest(ids: np.ndarray, codes: np.ndarray, n: int, floors: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """id, other and score: for each vector its ``n`` nearest among the others, if nearer than its floor."""
     scores = codes @ codes.T
     np.fill_diagonal(scores, -np.inf)
     n = min(n, len(ids) - 1)
     top = np.argpartition(-scores, n - 1, 1)[:, :n] if n else np.zeros((len(ids), 0), int)
     found = np.take_along_axis(scores, top, 1)
     keep = found > (-np.inf if floors is None else floors[:, None])
-    return pd.DataFrame({"id": np.repeat(ids, n)[keep.ravel()], "other": ids[top][keep], "score": found[keep]})
+    return np.repeat(ids, n)[keep.ravel()], ids[top][keep], found[keep]
 
 
 def first_links(codes: DataFrame, count: int) -> DataFrame:
@@ -108,15 +114,16 @@ def first_links(codes: DataFrame, count: int) -> DataFrame:
     held = held.join(sizes, "leaf").withColumn("part", F.pmod(F.xxhash64("id", "leaf"), F.col("_parts")))
 
     def within(leaf: pd.DataFrame) -> pd.DataFrame:
-        return _closest(leaf["id"].to_numpy(), matrix(list(leaf["code"])), wanted)
+        return table_of(ENDS, [_closest(leaf["id"].to_numpy(), matrix(leaf["code"]), wanted)])
 
     return held.select("id", "code", "leaf", "part").groupBy("leaf", "part").applyInPandas(within, LINK)
 
 
 def hoods(links: DataFrame, codes: DataFrame) -> DataFrame:
-    """id and hood: other, code and floor of the vectors linked with each one, either way.
+    """id, others, codes and floors: the vectors linked with each one, either way, and itself.
 
-    floor is the score that a new link of that vector has to exceed."""
+    Vectors linked both ways are in there twice. Their floor is the score that a new link of
+    theirs has to exceed."""
     back = links.select(F.col("other").alias("id"), F.col("id").alias("other"))
     place = F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64("id", "other")))
     back = back.withColumn("_place", place).filter(F.col("_place") <= BACK_LINKS).drop("_place")
@@ -126,8 +133,9 @@ def hoods(links: DataFrame, codes: DataFrame) -> DataFrame:
         F.col("id").alias("other"), "code", F.coalesce("_floor", F.lit(float("-inf"))).cast("float").alias("floor")
     )
     itself = codes.select("id", F.col("id").alias("other"))
-    both = links.select("id", "other").unionByName(back).unionByName(itself).distinct()
-    return both.join(held, "other").groupBy("id").agg(F.collect_list(F.struct("other", "code", "floor")).alias("hood"))
+    both = links.select("id", "other").unionByName(back).unionByName(itself)
+    hood = both.join(held, "other").groupBy("id").agg(F.collect_list(F.struct("other", "code", "floor")).alias("_hood"))
+    return hood.select("id", F.col("_hood.other").alias("others"), F.col("_hood.code").alias("codes"), F.col("_hood.floor").alias("floors"))
 
 
 def descend(links: DataFrame, codes: DataFrame) -> DataFrame:
@@ -135,14 +143,14 @@ def descend(links: DataFrame, codes: DataFrame) -> DataFrame:
 
     def together(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [
-                _closest(np.array([m["other"] for m in hood]), matrix([m["code"] for m in hood]), FOUND_TOGETHER, np.array([m["floor"] for m in hood]))
-                for hood in batch["hood"]
-            ]
+            found = []
+            for others, own, floors in zip(batch["others"], batch["codes"], batch["floors"], strict=True):
+                ids, first = np.unique(others, return_index=True)
+                found.append(_closest(ids, matrix(own[first]), FOUND_TOGETHER, floors[first]))
             if found:
-                yield pd.concat(found)
+                yield table_of(ENDS, found)
 
-    return best(links.unionByName(hoods(links, codes).select("hood").mapInPandas(together, LINK)), LINKS)
+    return best(links.unionByName(hoods(links, codes).drop("id").mapInPandas(together, LINK)), LINKS)
 
 
 def walk(graph: DataFrame, links: DataFrame, codes: DataFrame, queries: DataFrame) -> DataFrame:
@@ -151,24 +159,31 @@ def walk(graph: DataFrame, links: DataFrame, codes: DataFrame, queries: DataFram
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
-            for query, own, floor, hood in zip(batch["query"], batch["own"], batch["floor"], batch["hood"], strict=True):
-                scores = matrix([m["code"] for m in hood]) @ np.frombuffer(own, np.int8).astype(np.float32)
-                others = np.array([m["other"] for m in hood])
+            for query, own, floor, others, near in zip(batch["query"], batch["own"], batch["floor"], batch["others"], batch["codes"], strict=True):
+                scores = matrix(near) @ np.frombuffer(own, np.int8).astype(np.float32)
                 keep = (scores > floor) & (others != query)
-                found.append(pd.DataFrame({"query": query, "other": others[keep], "score": scores[keep]}))
+                found.append((np.full(keep.sum(), query), others[keep], scores[keep]))
             if found:
-                yield pd.concat(found)
+                yield table_of(("query", "other", "score"), found)
+
+    def furthest_kept(found: DataFrame) -> DataFrame:
+        """Adds floor, the score that a vector has to exceed to be among a query's best."""
+        whole = Window.partitionBy("query")
+        full = F.when(F.count("*").over(whole) >= BEAM, F.min("score").over(whole))
+        return found.withColumn("floor", F.coalesce(full, F.lit(float("-inf"))).cast("float"))
 
-    asked = queries.select(F.col("id").alias("query")).join(codes.select(F.col("id").alias("query"), F.col("code").alias("own")), "query").checkpoint()
-    found = links.withColumnRenamed("id", "query").join(asked.select("query"), "query", "left_semi").withColumn("seen", F.lit(False)).checkpoint()
+    own = codes.join(queries.select("id"), "id", "left_semi").select(F.col("id").alias("query"), F.col("code").alias("own")).checkpoint()
+    start = links.withColumnRenamed("id", "query").join(own, "query").withColumn("seen", F.lit(False))
+    found = furthest_kept(start).checkpoint()
     for _ in range(ROUNDS):
-        floors = found.groupBy("query").agg(F.when(F.count("*") >= BEAM, F.min("score")).otherwise(float("-inf")).alias("floor"))
-        ahead = found.filter("not seen").select("query", F.col("other").alias("id")).join(floors, "query").join(asked, "query")
-        more = ahead.join(graph, "id").select("query", "own", "floor", "hood").mapInPandas(expand, "query long, other long, score float")
-        both = found.withColumn("seen", F.lit(True)).unionByName(more.withColumn("seen", F.lit(False)))
+        ahead = found.filter("not seen").select("query", "own", "floor", F.col("other").alias("id"))
+        more = ahead.join(graph, "id").select("query", "own", "floor", "others", "codes").mapInPandas(expand, "query long, other long, score float")
+        before = found.select("query", "other", "score", F.lit(True).alias("seen"))
+        both = before.unionByName(more.withColumn("seen", F.lit(False)))
         once = both.groupBy("query", "other").agg(F.max("score").alias("score"), F.max("seen").alias("seen"))
         place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "other"))
-        found = once.withColumn("_place", place).filter(F.col("_place") <= BEAM).drop("_place").checkpoint()
+        kept = once.withColumn("_place", place).filter(F.col("_place") <= BEAM).drop("_place")
+        found = furthest_kept(kept.join(own, "query")).checkpoint()
     return found.select("query", "other", "score")
 
 
