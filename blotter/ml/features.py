@@ -35,10 +35,13 @@ def hash_split(id_col: str = "id", seed: int = SPLIT_SEED, train_below: str = TR
     return F.when(F.substring(digest, 1, 4) < train_below, "train").otherwise("test")
 
 
-def model_rows(records: DataFrame) -> DataFrame:
-    """Model rows with raw categorical inputs, hour, label and split."""
+def model_rows(records: DataFrame, train_until: int | None = None) -> DataFrame:
+    """Model rows with raw categorical inputs, hour, label and split. With
+    ``train_until`` the incidents up to that year train, not those a hash picks, and the year is kept."""
     known = records.filter(F.col("arrest").isNotNull() & F.col("district").isNotNull())
-    timed = materialize(known, _hour=F.hour(parse_us_timestamp("date_text")).cast("double"))
+    parsed = materialize(known, _time=parse_us_timestamp("date_text"))
+    timed = parsed.withColumns({"_hour": F.hour("_time").cast("double"), "_year": F.year("_time")})
+    by_year = F.when(F.col("_year") <= F.lit(train_until), "train").otherwise("test")
     rows = timed.filter(F.col("_hour").isNotNull()).select(
         "id",
         "updated_on",
@@ -47,7 +50,8 @@ def model_rows(records: DataFrame) -> DataFrame:
         F.col("district").cast("double").alias("district"),
         F.col("_hour").alias("hour"),
         F.col("arrest").cast("int").alias("label"),
-        hash_split().alias("split"),
+        (hash_split() if train_until is None else by_year).alias("split"),
+        *([] if train_until is None else [F.col("_year").alias("year")]),
     )
     return rows
 

@@ -1,8 +1,8 @@
 """Arrest-prediction queries: feature rows, the type-rate baseline, the three
 classifiers, their comparison, forest tuning and scoring with the saved model.
 
-Fitting is the costly step, so within one Spark application the prepared features and
-fitted models of a table root are kept and shared between these queries.
+Every query fits what it needs from the table as it is; jobs with several models share one
+set of featurised rows.
 """
 
 from __future__ import annotations
@@ -10,10 +10,10 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.ml.evaluation import confusion_cells, metrics_from_cells, roc_auc, roc_auc_binned
+from blotter.ml.evaluation import class1_probability, confusion_cells, metrics_from_cells, roc_auc, roc_auc_binned
 from blotter.ml.features import FEATURES, Prepared, feature_pipeline, flattened, model_rows
 from blotter.ml.models import (
     MODEL_NAMES,
@@ -33,12 +33,12 @@ from blotter.sources.tables import RECORDS, read_table
 log = logging.getLogger(__name__)
 
 
-def prepared(spark: SparkSession, root: str) -> Prepared:
+def prepared(spark: SparkSession, root: str, train_until: int | None = None) -> Prepared:
     """Feature pipeline fitted on the training rows of ``root``'s incident table, with the
     featurised model rows written once to the shared folder and read back: every use of
     them reads that table instead of re-parsing the incident records, and a lost executor
     re-reads files rather than replaying the lineage."""
-    rows = model_rows(read_table(spark, root, RECORDS)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = model_rows(read_table(spark, root, RECORDS), train_until).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         pipeline = feature_pipeline().fit(rows.filter(F.col("split") == "train"))
         path = fresh_path(spark, "model-rows")
@@ -257,3 +257,27 @@ def forest_tuning_job(spark: SparkSession, root: str) -> DataFrame:
     table = tune_forest(spark, prepared(spark, root), path)
     log.info("tuned forest with its feature stages saved to %s", path)
     return table
+
+
+LAST_TRAINING_YEAR = 2020
+
+
+def model_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How well a forest fitted on incidents up to 2020 predicts those of each later year.
+
+    The AUC of a year comes from its rows counted per predicted probability; there are no
+    more of these than combinations of feature values."""
+    data = prepared(spark, root, LAST_TRAINING_YEAR)
+    model = fit(data, "random_forest").model
+    scored = model.transform(data.test).select("year", "label", class1_probability("probability").alias("p"))
+    per_score = scored.groupBy("year", "p").agg(F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg"))
+    lower = Window.partitionBy("year").orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
+    wins = F.col("pos") * (F.coalesce(F.sum("neg").over(lower), F.lit(0)) + F.col("neg") * 0.5)
+    per_year = per_score.withColumn("_wins", wins).groupBy("year").agg(
+        F.sum(F.col("pos") + F.col("neg")).alias("rows"), F.sum("pos").alias("positives"), F.sum("neg").alias("_neg"),
+        F.sum(F.col("p") * (F.col("pos") + F.col("neg"))).alias("_sum"), F.sum("_wins").alias("_wins"),
+    )
+    return per_year.select(
+        "year", "rows", "positives", (F.col("positives") / F.col("rows")).alias("arrest_share"), (F.col("_sum") / F.col("rows")).alias("mean_probability"),
+        F.try_divide("_wins", F.col("positives").cast("double") * F.col("_neg")).alias("auc"),
+    )

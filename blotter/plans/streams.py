@@ -1,4 +1,4 @@
-"""The streaming jobs run over the export-line table as their source: every file present
+"""The streaming jobs run over a stored table as their source: every file present
 is processed, the query stops, and the written result is returned."""
 
 from __future__ import annotations
@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.session import fresh_path
-from blotter.sources.tables import EXPORT_LINES
+from blotter.sources.tables import EXPORT_LINES, RECORDS
+from blotter.streaming.current_districts import district_figures, start_district_stream
 from blotter.streaming.ingest import ingested, start_ingest_stream
 from blotter.streaming.location_counts import current_counts, start_location_count_stream
 
@@ -31,3 +32,16 @@ def streaming_location_counts(spark: SparkSession, root: str) -> DataFrame:
     query = start_location_count_stream(spark, _table_path(root), f"{work}/counts", f"{work}/checkpoint")
     query.awaitTermination()
     return current_counts(spark, f"{work}/counts")
+
+
+CURRENT_DISTRICT_ARRESTS_SQL = """
+SELECT v.d AS district, count(*) AS incidents, CAST(count_if(v.a) AS BIGINT) AS arrests, 100.0 * count_if(v.a) / count(*) AS arrest_pct
+FROM (SELECT arg_max({'d': district, 'a': arrest}, updated_on) AS v FROM crime_records GROUP BY id) GROUP BY v.d
+"""
+
+
+def current_district_arrests(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents and arrests per district after streaming in all incident versions."""
+    work = fresh_path(spark, "district-stream")
+    start_district_stream(spark, f"{root.rstrip('/')}/{RECORDS}.parquet", work, f"{work}-checkpoint").awaitTermination()
+    return district_figures(spark, work)
