@@ -28,12 +28,13 @@ from blotter.llm.components import connected
 from blotter.session import use_shared_checkpoints
 
 SHINGLE = 5
-# Links are 100 * intersection >= PERCENT * union.
-PERCENT = 85
+# Links are 100 * intersection >= PERCENT * union, and no percentage may be under LEAST_PERCENT.
+PERCENT, LEAST_PERCENT = 85, 80
 SLOTS = 256
-# 100 bands of 10 slots miss a pair of similarity 0.85 about once in a million; unlike pairs
-# of 0.6 meet in one bucket in two.
-BANDS, BAND_SLOTS = 100, 10
+# 100 bands of 10 slots miss a pair of similarity 0.85 about once in 400,000, but one of 0.8
+# once in 2,000, as bands share slots. For links under PERCENT the first 8 slots of each band
+# count, which miss a pair of 0.8 about once in 130,000.
+BANDS, BAND_SLOTS, SHORT_BAND_SLOTS = 100, 10, 8
 # Bins of a set whose numbers of shingles are kept as even or odd.
 PARITIES = 1024
 # Elements walked together; signatures of parts combine by their minimum.
@@ -111,25 +112,26 @@ def signature(elements: np.ndarray) -> np.ndarray:
     return best
 
 
-def _sketch(text: str | None, size: int) -> tuple:
+def _sketch(text: str | None, size: int, used: int) -> tuple:
     elements = shingles(text, size)
     if not len(elements):
         return 0, 0, 0, None, None
     slots = mixed(signature(elements))
     odd = np.bincount((elements >> np.uint64(54)).astype(np.intp), minlength=PARITIES).astype(np.uint8) & 1
-    bands = ((slots[_BAND_SLOTS] >> np.uint64(8)) * _BAND_CODES).sum(1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
+    bands = ((slots[_BAND_SLOTS[:, :used]] >> np.uint64(8)) * _BAND_CODES[:, :used]).sum(1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
     total = elements.sum(dtype=np.uint64).view(np.int64)
     other = mixed(elements ^ _STEP).sum(dtype=np.uint64).view(np.int64)
     return len(elements), int(total), int(other), np.packbits(odd).view(np.int64), mixed(bands).view(np.int64)
 
 
-def sketches(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
+def sketches(docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
     """key, n_shingles, digest_a and digest_b of the set, parities and bands."""
+    used = BAND_SLOTS if percent >= PERCENT else SHORT_BAND_SLOTS
 
     @F.pandas_udf("n_shingles long, digest_a long, digest_b long, parities array<long>, bands array<long>")
     def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            rows = [_sketch(t, size) for t in texts]
+            rows = [_sketch(t, size, used) for t in texts]
             yield pd.DataFrame(rows, columns=["n_shingles", "digest_a", "digest_b", "parities", "bands"])
 
     fields = ("n_shingles", "digest_a", "digest_b", "parities", "bands")
@@ -173,15 +175,15 @@ def near_duplicates(
 ) -> DataFrame:
     """key, n_shingles, component_id and kept for each row of ``docs``.
 
-    Two documents are linked if their shingle sets share ``percent`` (85 or more) of their
+    Two documents are linked if their shingle sets share ``percent`` (80 or more) of their
     union; component_id is the smallest key reachable over links, kept whether that is the
     document itself. A document without words has 0 shingles and is linked with nothing.
     Keys are unique numbers; a row without a key is left out."""
-    if percent < PERCENT:
-        raise ValueError(f"the bands find links of {PERCENT} percent and more")
+    if percent < LEAST_PERCENT:
+        raise ValueError(f"the bands find links of {LEAST_PERCENT} percent and more")
     use_shared_checkpoints(docs.sparkSession)
     docs = docs.filter(F.col(key).isNotNull())
-    all_docs = sketches(docs, key, text, size).checkpoint()
+    all_docs = sketches(docs, key, text, size, percent).checkpoint()
     same_set = ["n_shingles", "digest_a", "digest_b"]
     filled = all_docs.filter("n_shingles > 0")
     firsts = filled.groupBy(*same_set).agg(F.min("key").alias("first"))

@@ -17,6 +17,8 @@ from blotter.session import fresh_path
 # How well a mixture of known languages must explain a text, per n-gram, against evenly
 # spread n-grams. Unseen n-grams alone come to about -4, short texts full of numbers to -1.
 FOREIGN = -2.0
+# Share of their word shingles, in percent, from which two documents are near duplicates.
+ALIKE = 80
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -37,7 +39,7 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of each group of near duplicates the document with the smallest id."""
-    kept = near_duplicates.near_duplicates(docs).filter("kept").select("doc_id")
+    kept = near_duplicates.near_duplicates(docs, percent=ALIKE).filter("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")
 
 

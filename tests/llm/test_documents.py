@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from blotter.llm import byte_bpe, components, decontamination, language_mixture, line_templates, near_duplicates, quality_net, secrets
 
 DOCS = "doc_id long, text string"
@@ -50,7 +51,7 @@ def test_every_token_is_the_encoding_of_its_own_bytes(ranks):
     assert own.merge(tokens) == [own.packed[t] for t in tokens]
 
 
-def by_hand(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
+def by_hand(texts: dict[int, str | None], percent: int) -> dict[int, tuple[int, int]]:
     """Set size and component of each document, by comparing all pairs."""
     sets = {}
     for key, text in texts.items():
@@ -61,13 +62,14 @@ def by_hand(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
     for a in sorted(texts):
         for b in sorted(texts):
             shared = len(sets[a] & sets[b])
-            if a < b and shared and 100 * shared >= 85 * len(sets[a] | sets[b]):
+            if a < b and shared and 100 * shared >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {k: low if g == high else g for k, g in group.items()}
     return {key: (len(sets[key]), group[key]) for key in texts}
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize("percent", [85, 80])
+def test_near_duplicates_equal_all_pairs(spark, percent):
     rng = random.Random(5)
     texts: dict[int, str | None] = {0: None, 1: "", 2: " \t\n", 3: "one two", 4: "One  TWO", 5: "É one", 6: "é one"}
     for group in range(12):
@@ -78,13 +80,20 @@ def test_near_duplicates_equal_all_pairs(spark):
                 own[rng.randrange(len(own))] = rng.choice(["new", "other", "words"])
             texts[len(texts)] = " ".join(own[: rng.choice([len(own), len(own), 110])])
     docs = spark.createDataFrame(list(texts.items()), DOCS).withColumn("key", F.lit("x")).withColumn("bands", F.lit(None).cast("int"))
-    found = {r["doc_id"]: r for r in near_duplicates.near_duplicates(docs).collect()}
-    expected = by_hand(texts)
+    found = {r["doc_id"]: r for r in near_duplicates.near_duplicates(docs, percent=percent).collect()}
+    expected = by_hand(texts, percent)
     assert {k: (r["n_shingles"], r["component_id"]) for k, r in found.items()} == expected
     assert all(r["kept"] == (r["component_id"] == k) for k, r in found.items())
     assert near_duplicates.near_duplicates(docs.limit(0)).isEmpty()
 
 
+def test_one_of_two_documents_of_similarity_082_stays(spark):
+    words = prose(1, 104).split()
+    changed = [w if i not in (20, 60) else "new" for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed)), (3, prose(2, 104))], DOCS)
+    assert {r["doc_id"] for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()} == {1, 3}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(60)] + [(1000, i) for i in range(500, 600)] + [(7, 7), (3, 2), (None, 4)]
     found = dict(map(tuple, components.connected(spark.createDataFrame(links, "a long, b long")).collect()))
