@@ -4,6 +4,7 @@ A fixed-depth tree sorts lines by their number of tokens and their leading token
 with a digit count as variable from the start. Within a leaf, a token stays in the template
 if enough documents have it at its place, and is a variable field otherwise. Lines with the
 same template belong together, and a template that enough documents hold is boilerplate.
+Near duplicates count as one document, or the text of a much copied document would recur.
 
 All of it is counting by key: Spark reduces the counts before it moves them, so a line that
 a third of all documents share is no more work for one task than any other.
@@ -14,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.near_duplicates import LEAST_PERCENT, near_duplicates
 from blotter.session import use_shared_checkpoints
 
 # Documents that must hold a template for it to be boilerplate.
@@ -24,9 +26,6 @@ DEPTH = 3
 LEAST_TOKENS = 3
 # Share of its tokens that a template must fix.
 FIXED = 0.6
-# A document that consists of boilerplate to a larger part is a copy of others. It stays
-# whole, for near-duplicate removal to judge.
-COPIED = 0.5
 
 
 def tokens_of(line: Column) -> Column:
@@ -35,52 +34,52 @@ def tokens_of(line: Column) -> Column:
     return F.when(line.rlike("[0-9]"), F.transform(words, lambda t: F.when(t.rlike("[0-9]"), "*").otherwise(t))).otherwise(words)
 
 
-def _in_documents(df: DataFrame, keys: list[str], documents: int) -> DataFrame:
+def _in_documents(df: DataFrame, keys: list[str], documents: int, document: str = "_group") -> DataFrame:
     """The values of ``keys`` that so many documents have."""
-    return df.select(*keys, "_key").distinct().groupBy(*keys).count().filter(F.col("count") >= documents).select(*keys)
+    return df.select(*keys, document).distinct().groupBy(*keys).count().filter(F.col("count") >= documents).select(*keys)
 
 
 def boilerplate_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", documents: int = DOCUMENTS) -> DataFrame:
-    """key, places (of boilerplate lines, from 0) and copied: whether the document is
-    mostly boilerplate. Documents without a boilerplate line are left out."""
+    """key and places (of boilerplate lines, from 0). Documents without one are left out."""
     use_shared_checkpoints(docs.sparkSession)
     own = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).filter(F.col(text).isNotNull() & F.col(key).isNotNull())
     lines = own.select("_key", F.posexplode(F.split("_text", "\n")).alias("_place", "_line"))
     lines = lines.select("_key", "_place", F.inline(F.array(F.struct(tokens_of(F.col("_line")).alias("_tokens")))))
     leaf = F.xxhash64(F.size("_tokens"), F.slice("_tokens", 1, DEPTH)).alias("_leaf")
-    slim = lines.filter(F.size("_tokens") >= LEAST_TOKENS).select("_key", "_place", F.size("_tokens").alias("_n"), leaf).checkpoint()
-    words = slim.groupBy("_key").agg(F.sum("_n").alias("_words"))
+    slim = lines.filter(F.size("_tokens") >= LEAST_TOKENS).select("_key", "_place", leaf).checkpoint()
 
-    open_lines = slim.join(_in_documents(slim, ["_leaf"], documents), "_leaf")
-    by_document = open_lines.groupBy("_key").agg(F.collect_list(F.struct("_place", "_leaf")).alias("_open"))
-    split = own.join(by_document, "_key").select("_key", "_open", F.split("_text", "\n").alias("_lines"))
-    found = split.select("_key", F.inline(F.transform("_open", lambda o: F.struct(o["_place"].alias("_place"), o["_leaf"].alias("_leaf"), F.get("_lines", o["_place"]).alias("_line")))))
-    fields = found.select("_key", "_place", "_leaf", F.posexplode(tokens_of(F.col("_line"))).alias("_at", "_token"))
-    fields = fields.select("_key", "_place", "_leaf", "_at", F.xxhash64("_leaf", "_at", "_token").alias("_field")).checkpoint()
+    open_lines = slim.join(_in_documents(slim, ["_leaf"], documents, "_key"), "_leaf")
+    by_document = open_lines.groupBy("_key").agg(F.collect_list(F.struct("_place", "_leaf")).alias("_open")).checkpoint()
+    alike = near_duplicates(own.join(by_document.select("_key"), "_key", "left_semi"), "_key", "_text", percent=LEAST_PERCENT)
+    by_document = by_document.join(alike.select("_key", F.col("component_id").alias("_group")), "_key")
+    split = own.join(by_document, "_key").select("_key", "_group", "_open", F.split("_text", "\n").alias("_lines"))
+    found = split.select("_key", "_group", F.inline(F.transform("_open", lambda o: F.struct(o["_place"].alias("_place"), o["_leaf"].alias("_leaf"), F.get("_lines", o["_place"]).alias("_line")))))
+    fields = found.select("_key", "_group", "_place", "_leaf", F.posexplode(tokens_of(F.col("_line"))).alias("_at", "_token"))
+    fields = fields.select("_key", "_group", "_place", "_leaf", F.xxhash64("_leaf", "_at", "_token").alias("_field")).checkpoint()
 
     fixed = _in_documents(fields, ["_field"], documents).withColumn("_fixed", F.lit(1))
     part = F.when(F.col("_fixed") == 1, F.shiftright(F.xxhash64("_field"), 20)).otherwise(0)
-    templates = fields.join(fixed, "_field", "left").groupBy("_key", "_place", "_leaf").agg(
+    templates = fields.join(fixed, "_field", "left").groupBy("_key", "_group", "_place", "_leaf").agg(
         F.count("*").alias("_n"), F.count("_fixed").alias("_fixed"), F.sum(part).alias("_template")
     )
-    templates = templates.filter(F.col("_fixed") >= FIXED * F.col("_n")).checkpoint()
+    templates = templates.filter(F.col("_fixed") >= FIXED * F.col("_n")).drop("_n", "_fixed").checkpoint()
     recurring = templates.join(_in_documents(templates, ["_leaf", "_template"], documents), ["_leaf", "_template"])
-    dropped = recurring.groupBy("_key").agg(F.sort_array(F.collect_list("_place")).alias("places"), F.sum("_n").alias("_dropped"))
-    copied = F.col("_dropped") > COPIED * F.col("_words")
-    return dropped.join(words, "_key").select(F.col("_key").alias(key), "places", copied.alias("copied"))
+    return recurring.groupBy(F.col("_key").alias(key)).agg(F.sort_array(F.collect_list("_place")).alias("places"))
 
 
 def drop_boilerplate(docs: DataFrame, key: str = "doc_id", text: str = "text", documents: int = DOCUMENTS) -> DataFrame:
     """``docs`` with boilerplate lines taken out of the texts, and with ``dropped_lines``,
     their number.
 
-    Every other line stays as it is and in order. Documents of mostly boilerplate stay
+    Every other line stays as it is and in order. Documents of nothing but boilerplate stay
     whole, as do null and empty texts and rows without a key. An existing column
     ``dropped_lines`` is replaced. Keys are unique."""
-    found = boilerplate_lines(docs, key, text, documents).filter("not copied").select(F.col(key).alias("_key"), F.col("places").alias("_places"))
+    found = boilerplate_lines(docs, key, text, documents).select(F.col(key).alias("_key"), F.col("places").alias("_places"))
     joined = docs.join(found, docs[key] == F.col("_key"), "left")
     numbered = F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("i"), line.alias("line")))
     kept = F.filter(numbered, lambda n: ~F.array_contains("_places", n["i"]))
-    cleaned = F.when(F.col("_places").isNull(), F.col(text)).otherwise(F.array_join(F.transform(kept, lambda n: n["line"]), "\n"))
-    counted = F.when(F.col("_places").isNull(), 0).otherwise(F.size("_places")).cast("long")
-    return joined.withColumns({"dropped_lines": counted, text: cleaned}).drop("_key", "_places")
+    rest = F.when(F.col("_places").isNotNull(), F.array_join(F.transform(kept, lambda n: n["line"]), "\n"))
+    joined = joined.withColumn("_rest", rest)
+    cleaned = F.col("_rest").rlike(r"\S")
+    counted = F.when(cleaned, F.size("_places")).otherwise(0).cast("long")
+    return joined.withColumns({"dropped_lines": counted, text: F.when(cleaned, F.col("_rest")).otherwise(F.col(text))}).drop("_key", "_places", "_rest")

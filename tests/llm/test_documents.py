@@ -113,6 +113,17 @@ def test_recurring_lines_go_and_copies_stay_whole(spark):
     assert all(found[key]["text"] == text for key, text in copies + odd)
 
 
+def test_recurring_lines_go_from_short_documents_but_not_from_copies(spark):
+    shared = prose(700, 16)
+    short = [(i, f"{shared}\n{prose(i, 4)}") for i in range(15)]
+    only = [(50, shared)]
+    # Made up: near copies that differ in one line of eight, so each has a line of its own.
+    body = [prose(800 + i, 30) for i in range(8)]
+    near = [(100 + i, "\n".join([*body[:-1], f"{prose(900 + i, 4)} {body[-1]}", shared])) for i in range(14)]
+    found = {r["doc_id"]: r["text"] for r in line_templates.drop_boilerplate(spark.createDataFrame(short + only + near, DOCS)).collect()}
+    assert found == dict(only) | {key: text.replace(f"{shared}\n", "").replace(f"\n{shared}", "") for key, text in short + near}
+
+
 def test_leaked_items_are_found_and_others_are_not(spark):
     items = [(i, f"{prose(900 + i, 25)}. {prose(950 + i, 6)}.") for i in range(40)] + [(77, None), (78, " "), (79, f"{prose(1, 150)}. {prose(2, 9)}.")]
     docs = [(i, f"{prose(i, 300)} ({items[i][1].upper()}) {prose(i + 50, 200)}") for i in range(30)]
