@@ -26,12 +26,14 @@ DEPTH = 3
 LEAST_TOKENS = 3
 # Share of its tokens that a template must fix.
 FIXED = 0.6
+# Stands for a token with a digit; no token is empty.
+VARIABLE = ""
 
 
 def tokens_of(line: Column) -> Column:
     """The tokens between white space; one with a digit is a variable field."""
     words = F.filter(F.split(line, r"\s+"), lambda t: t != "")
-    return F.when(line.rlike("[0-9]"), F.transform(words, lambda t: F.when(t.rlike("[0-9]"), "*").otherwise(t))).otherwise(words)
+    return F.when(line.rlike("[0-9]"), F.transform(words, lambda t: F.when(t.rlike("[0-9]"), VARIABLE).otherwise(t))).otherwise(words)
 
 
 def _in_documents(df: DataFrame, keys: list[str], documents: int, document: str = "_group") -> DataFrame:
@@ -55,9 +57,11 @@ def boilerplate_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     split = own.join(by_document, "_key").select("_key", "_group", "_open", F.split("_text", "\n").alias("_lines"))
     found = split.select("_key", "_group", F.inline(F.transform("_open", lambda o: F.struct(o["_place"].alias("_place"), o["_leaf"].alias("_leaf"), F.get("_lines", o["_place"]).alias("_line")))))
     fields = found.select("_key", "_group", "_place", "_leaf", F.posexplode(tokens_of(F.col("_line"))).alias("_at", "_token"))
-    fields = fields.select("_key", "_group", "_place", "_leaf", F.xxhash64("_leaf", "_at", "_token").alias("_field")).checkpoint()
+    # Odd for a word, even for a variable field.
+    field = F.shiftleft(F.xxhash64("_leaf", "_at", "_token"), 1) + F.when(F.col("_token") == VARIABLE, 0).otherwise(1)
+    fields = fields.select("_key", "_group", "_place", "_leaf", field.alias("_field")).checkpoint()
 
-    fixed = _in_documents(fields, ["_field"], documents).withColumn("_fixed", F.lit(1))
+    fixed = _in_documents(fields.filter("_field % 2 != 0"), ["_field"], documents).withColumn("_fixed", F.lit(1))
     part = F.when(F.col("_fixed") == 1, F.shiftright(F.xxhash64("_field"), 20)).otherwise(0)
     templates = fields.join(fixed, "_field", "left").groupBy("_key", "_group", "_place", "_leaf").agg(
         F.count("*").alias("_n"), F.count("_fixed").alias("_fixed"), F.sum(part).alias("_template")

@@ -124,6 +124,12 @@ def test_recurring_lines_go_from_short_documents_but_not_from_copies(spark):
     assert found == dict(only) | {key: text.replace(f"{shared}\n", "").replace(f"\n{shared}", "") for key, text in short + near}
 
 
+def test_rows_of_different_numbers_stay(spark):
+    rows = [(i, f"{prose(i, 30)}\n{i} {i * 7} {i * 31}\n* * {prose(3, 5)}") for i in range(15)]
+    found = {r["doc_id"]: r["text"] for r in line_templates.drop_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {key: text.rsplit("\n", 1)[0] for key, text in rows}
+
+
 def test_leaked_items_are_found_and_others_are_not(spark):
     items = [(i, f"{prose(900 + i, 25)}. {prose(950 + i, 6)}.") for i in range(40)] + [(77, None), (78, " "), (79, f"{prose(1, 150)}. {prose(2, 9)}.")]
     docs = [(i, f"{prose(i, 300)} ({items[i][1].upper()}) {prose(i + 50, 200)}") for i in range(30)]
