@@ -38,9 +38,12 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of each group of near duplicates the document with the smallest id."""
+    """Of each group of near duplicates the document with the smallest id.
+
+    Rows without an id all stay, and of several rows with the same id and text one does."""
     kept = near_duplicates.near_duplicates(docs, percent=ALIKE).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    found = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return found.unionByName(docs.filter(F.col("doc_id").isNull()))
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -94,6 +94,12 @@ def test_one_of_two_documents_of_similarity_082_stays(spark):
     assert {r["doc_id"] for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()} == {1, 3}
 
 
+def test_rows_without_an_id_stay_and_repeated_rows_stay_once(spark):
+    rows = [(1, prose(1, 50)), (1, prose(1, 50)), (2, prose(1, 50)), (3, None), (3, None), (None, prose(2, 50)), (None, None)]
+    found = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([rows[0], rows[3], *rows[5:]], key=str)
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(60)] + [(1000, i) for i in range(500, 600)] + [(7, 7), (3, 2), (None, 4)]
     found = dict(map(tuple, components.connected(spark.createDataFrame(links, "a long, b long")).collect()))
