@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from blotter.llm import (
     byte_bpe,
     chat_format,
+    conversation_repair,
     decontamination,
     language_mixture,
     line_templates,
@@ -75,6 +76,13 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
     )
 
 
+def repaired_conversations(turns: DataFrame, keys: DataFrame) -> DataFrame:
+    """What was wrong with every conversation, the cheapest edits that repair it and a digest of the result."""
+    found = conversation_repair.repair(turns, keys)
+    said = F.array_join(F.transform("turns", lambda t: F.concat_ws(":", t["role"], t["text"])), "\n")
+    return found.withColumn("repaired_sha256", F.sha2(said, 256)).drop("turns")
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, learned from those outside the held-out fold."""
     held_out = language_mixture.is_held_out(F.col("doc_id"), LANGUAGE_HELD_OUT, LANGUAGE_FOLDS)
