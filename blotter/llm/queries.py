@@ -18,6 +18,7 @@ from blotter.llm import (
     near_duplicates,
     neighbour_graph,
     quality_net,
+    quality_rules,
     secrets,
 )
 
@@ -107,6 +108,11 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def documents_by_quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its counts and whether the quality rules keep it."""
+    return quality_rules.judge(table(spark, root, "documents"))
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its group of near duplicates."""
     return near_duplicates.near_duplicates(table(spark, root, "documents"))
