@@ -31,6 +31,11 @@ def parse_us_timestamp(c: str | Column) -> Column:
     return F.when(text.rlike(US_DATETIME_PATTERN), parsed)
 
 
+def seconds(ts: Column) -> Column:
+    """Seconds of a zone-free time since 1970, whatever the session zone."""
+    return F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long") * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts).cast("long")
+
+
 def format_us_timestamp(c: str | Column) -> Column:
     """Write ``MM/DD/YYYY hh:mm:00 AM|PM`` with seconds fixed at 00.
 

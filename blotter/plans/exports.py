@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.csvline import csv_tokens, csv_value, csv_value_or_null
 from blotter.functions.flags import parse_flag
-from blotter.functions.numbers import NUMBER_PATTERN, to_double, to_integer
+from blotter.functions.numbers import to_integer
 from blotter.functions.text import drop_trailing_cr, strip_ws, upper_full
 from blotter.functions.timestamps import parse_us_timestamp, year_token
 from blotter.operators.counts import count_by, ranked_top_k
@@ -32,6 +32,7 @@ from blotter.plans.sqltext import (
     year_token as year_token_sql,
 )
 from blotter.session import fresh_path
+from blotter.sources.csv_files import read_csv_inferred, write_csv
 from blotter.sources.exports import (
     FILTERED,
     FULL,
@@ -508,59 +509,16 @@ def ingest_incident_csv(spark: SparkSession, root: str) -> DataFrame:
 
 # --- CSV reading with inferred column types ------------------------------------------
 
-# Candidate types, narrowest first; a column takes the first type every non-null value
-# converts to, else stays text. Each value gets a bit mask of the types it fits and the
-# masks of a column are combined with bit_and.
-INFERRED_TYPES = ("int", "bigint", "double", "boolean")
-
-
-def type_mask(v) -> "F.Column":
-    """Bit i set when the text converts to INFERRED_TYPES[i]; all bits for null."""
-    bits = [
-        F.when(to_integer(v, "int").isNotNull(), 1).otherwise(0),
-        F.when(to_integer(v, "bigint").isNotNull(), 2).otherwise(0),
-        F.when(v.rlike(NUMBER_PATTERN), 4).otherwise(0),
-        F.when(F.lower(strip_ws(v)).isin("true", "false"), 8).otherwise(0),
-    ]
-    return F.when(v.isNull(), 15).otherwise(bits[0] + bits[1] + bits[2] + bits[3])
-
-
-def infer_column_types(df: DataFrame, columns: list[str]) -> dict[str, str]:
-    """Choose a type per column in one pass: the values are unpivoted to (position, value)
-    rows and the type masks combined per position with bit_and, a small partial
-    aggregate (one expression, not one per column and type). Only one row per column
-    reaches the driver."""
-    cells = df.select(F.posexplode(F.array(*[F.col(c) for c in columns])).alias("i", "v"))
-    masks = {r["i"]: r["m"] for r in cells.groupBy("i").agg(F.bit_and(type_mask(F.col("v"))).alias("m")).collect()}
-    chosen = {}
-    for i, c in enumerate(columns):
-        mask = masks.get(i)
-        mask = 15 if mask is None else mask
-        chosen[c] = next((t for b, t in enumerate(INFERRED_TYPES) if mask & (1 << b)), "string")
-    return chosen
-
-
-def apply_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Convert text columns to their inferred types."""
-    out = []
-    for c in df.columns:
-        t = types.get(c)
-        if t is None or t == "string":
-            out.append(F.col(c))
-        elif t == "boolean":
-            out.append(parse_flag(c).alias(c))
-        elif t == "double":
-            out.append(to_double(c).alias(c))
-        else:
-            out.append(to_integer(c, t).alias(c))
-    return df.select(*out)
-
 
 def scan_csv_inferred(spark: SparkSession, root: str) -> DataFrame:
-    """Read the full exports as CSV with a header row and inferred column types, as
-    ``spark.read.csv(header=True, inferSchema=True)`` would: columns are named by the
-    header, found by name in each file, and typed by a separate inference pass."""
-    lines = of_layout(export_lines(spark, root), FULL)
+    """The full exports as CSV with a header row and inferred column types.
+
+    Their well-formed records, without repeated headers, are written as CSV files to the
+    shared folder, where Spark's reader infers the types. Columns are named by the first
+    file's header and found by name in the others; source_file and line_no tell where a
+    record came from. White space around a whole line belongs to no value, or a padded line
+    would turn the ids into decimals."""
+    lines = of_layout(export_lines(spark, root), FULL).withColumn("line", strip_ws("line"))
     first_header = (
         lines.filter(F.col("line_no") == 0)
         .orderBy("file_name")
@@ -577,4 +535,6 @@ def scan_csv_inferred(spark: SparkSession, root: str) -> DataFrame:
         "line_no",
         *[F.get(F.col("_values"), F.col(f"pos_c{i}")).alias(n) for i, n in enumerate(names)],
     )
-    return apply_types(text, infer_column_types(text, names))
+    path = fresh_path(spark, "full-exports")
+    write_csv(text, path)
+    return read_csv_inferred(spark, path)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from blotter.ml.evaluation import class1_probability, confusion_cells, metrics_from_cells, roc_auc, roc_auc_binned
 from blotter.ml.features import FEATURES, Prepared, feature_pipeline, flattened, model_rows
+from blotter.ml.calibration import calibrated_probabilities, reliability
 from blotter.ml.models import (
     MODEL_NAMES,
     Comparison,
@@ -281,3 +282,8 @@ def model_drift(spark: SparkSession, root: str) -> DataFrame:
         "year", "rows", "positives", (F.col("positives") / F.col("rows")).alias("arrest_share"), (F.col("_sum") / F.col("rows")).alias("mean_probability"),
         F.try_divide("_wins", F.col("positives").cast("double") * F.col("_neg")).alias("auc"),
     )
+
+
+def arrest_probability_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """How often an arrest followed in each band of predicted chances, on held-out incidents."""
+    return reliability(calibrated_probabilities(model_rows(read_table(spark, root, RECORDS))))

@@ -4,15 +4,17 @@ an export count the same."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.csvline import csv_fields
 from blotter.functions.text import drop_trailing_cr, strip_ws
-from blotter.functions.timestamps import parse_us_timestamp, year_token
+from blotter.functions.timestamps import parse_us_timestamp, seconds, year_token
+from blotter.operators.distinct_counts import daily_sketches, distinct_in_last_days
 from blotter.operators.materialize import materialize
 from blotter.operators.versions import latest_versions
 from blotter.plans.sqltext import parse_ts
+from blotter.session import fresh_path
 from blotter.sources.exports import FULL, LAYOUT_FIELDS, LOCATION_HEADER, of_layout, raw_field, split_raw
 from blotter.sources.tables import EXPORT_LINES, RECORDS, read_table
 
@@ -70,11 +72,6 @@ FROM usable LEFT JOIN again USING (k) GROUP BY p
 """
 
 
-def _seconds(ts: Column) -> Column:
-    """Seconds of a zone-free time since 1970, whatever the session zone."""
-    return F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long") * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts).cast("long")
-
-
 def near_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Per offence type, the incidents that follow an earlier one of that type within 14
     days and 1,000 coordinate units.
@@ -85,7 +82,7 @@ def near_repeats(spark: SparkSession, root: str) -> DataFrame:
     latest = latest_versions(read_table(spark, root, RECORDS).select("id", "updated_on", "primary_type", "x_coordinate", "y_coordinate", "date_text"))
     timed = latest.select(
         F.coalesce(F.concat(F.lit("="), "primary_type"), F.lit("")).alias("kind"), F.col("x_coordinate").cast("double").alias("x"),
-        F.col("y_coordinate").cast("double").alias("y"), _seconds(parse_us_timestamp("date_text")).alias("t"),
+        F.col("y_coordinate").cast("double").alias("y"), seconds(parse_us_timestamp("date_text")).alias("t"),
     )
     finite = lambda c: F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf"))
     spots = timed.filter(finite("x") & finite("y") & F.col("t").isNotNull()).groupBy("kind", "x", "y", "t").agg(F.count("*").alias("n"))
@@ -117,6 +114,20 @@ def near_repeats(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# The spans, in days, over which active incidents are counted.
+SPANS = [7, 30, 365, 3650]
+
+
+def distinct_incidents_by_range(spark: SparkSession, root: str) -> DataFrame:
+    """Separate incidents that each district published or revised in the last week, month,
+    year and ten years, answered from the stored sketches of its days."""
+    stored = spark.read.parquet(f"{root.rstrip('/')}/{RECORDS}.parquet")  # publication times as stored, in no zone
+    active = stored.filter("updated_on is not null").select("id", "district", F.to_date("updated_on").alias("day"))
+    path = fresh_path(spark, "daily-incident-sketches")
+    daily_sketches(active, ["district"]).write.parquet(path)
+    return distinct_in_last_days(spark.read.parquet(path), ["district"], SPANS).withColumnRenamed("n", "incidents")
+
+
 def reconcile_methods(lines: DataFrame) -> DataFrame:
     """Place and year counts of full-export lines by plain splitting (text_n) and by
     quote-aware reading (csv_n), side by side. Each line is split once per method, and

@@ -5,9 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.plans.sqltext import parse_ts
 from blotter.session import fresh_path
 from blotter.sources.tables import EXPORT_LINES, RECORDS
 from blotter.streaming.current_districts import district_figures, start_district_stream
+from blotter.streaming.daily_incidents import LATE_AFTER, daily_figures, start_daily_stream
 from blotter.streaming.ingest import ingested, start_ingest_stream
 from blotter.streaming.location_counts import current_counts, start_location_count_stream
 
@@ -45,3 +47,18 @@ def current_district_arrests(spark: SparkSession, root: str) -> DataFrame:
     work = fresh_path(spark, "district-stream")
     start_district_stream(spark, f"{root.rstrip('/')}/{RECORDS}.parquet", work, f"{work}-checkpoint").awaitTermination()
     return district_figures(spark, work)
+
+
+DAILY_INCIDENTS_SQL = f"""
+WITH first AS (SELECT min(updated_on) AS published, arg_min(date_text, updated_on) AS d FROM crime_records GROUP BY id),
+dated AS (SELECT CAST({parse_ts('d')} AS DATE) AS day, CAST(published AS DATE) AS published FROM first)
+SELECT day, CAST(count_if(published - day <= {LATE_AFTER}) AS BIGINT) AS on_time, CAST(count_if(published - day > {LATE_AFTER}) AS BIGINT) AS late
+FROM dated WHERE day IS NOT NULL GROUP BY day
+"""
+
+
+def daily_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents per day of occurrence, on time and late, after streaming in all incident versions."""
+    work = fresh_path(spark, "daily-stream")
+    start_daily_stream(spark, f"{root.rstrip('/')}/{RECORDS}.parquet", work, f"{work}-checkpoint").awaitTermination()
+    return daily_figures(spark, work)

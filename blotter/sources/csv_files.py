@@ -18,6 +18,13 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").csv(path)
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """CSV files that ``read_csv_inferred`` reads back as they were, white space included."""
+    df.write.options(**{k: v for k, v in CSV_OPTIONS.items() if k in ("header", "quote", "escape")}).options(
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(path)
+
+
 def read_csv_columns(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     """The named columns as text, found by header name; fails when one is missing.
     ``multiLine`` stays off so that large files split across tasks."""

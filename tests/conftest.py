@@ -54,3 +54,8 @@ def pytest_configure(config):
 @pytest.fixture(scope="session")
 def data_root_small() -> str:
     return f"{data_dir()}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def data_root_large() -> str:
+    return f"{data_dir()}/sf0.1"

@@ -108,6 +108,22 @@ def test_inferred_scan_types_columns(spark, sf001):
     assert df.count() > 0
 
 
+def test_inferred_scan_of_quoted_commas_and_a_late_text_value(spark):
+    # Export files made up for the test: the ward is a number but for the last of many rows.
+    header = "ID,Case Number,Date,Block,IUCR,Primary Type,Description,Location Description,Arrest,Domestic,Beat,District,Ward,X,Y,Z,A,B,C,D,E,Location"
+    line = lambda i, ward: f'{i},c,d, B,0110,THEFT,"say ""hi"", ok",,true,false,1,2,{ward},1.5,,,,,,,,"(1, 2)"'
+    lines = [header, line(0, 3), header, "", "1,2", *[line(i, 4) for i in range(1, 300)], line(300, "none")]
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [("x/full-001.csv", i, text) for i, text in enumerate(lines)]
+    spark.createDataFrame(rows, "file_name string, line_no long, line string").write.parquet(f"{root}/crime_csv_lines.parquet")
+    df = exports.scan_csv_inferred(spark, root)
+    types = dict(df.dtypes)
+    assert (types["ID"], types["Ward"], types["X"], types["Arrest"], types["Location"]) == ("int", "string", "double", "boolean", "string")
+    first = df.filter("ID = 0").first()
+    assert df.count() == 301 and first["line_no"] == 1 and first["IUCR"] == 110
+    assert (first["Description"], first["Location"], first["Block"], first["Location Description"]) == ('say "hi", ok', "(1, 2)", " B", None)
+
+
 def test_csv_file_readers(spark):
     from blotter.sources.csv_files import read_csv_columns, read_csv_inferred
 

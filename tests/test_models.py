@@ -10,6 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
+from blotter.ml.calibration import calibrated_probabilities
 from blotter.ml.features import model_rows
 from blotter.ml.models import full_pipeline, score, tune_forest
 from blotter.sources.tables import read_table
@@ -66,7 +67,7 @@ def test_weighted_metrics_agree_with_mllib(spark, sf001):
 
 def test_reloaded_model_scores_identically(spark, sf001):
     prep = models.prepared(spark, sf001)
-    forest = models.fitted(spark, sf001, "random_forest").model
+    forest = models.fit(prep, "random_forest").model
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/model"
     full_pipeline(prep, forest).save(path)
     raw = model_rows(read_table(spark, sf001, "crime_records"))
@@ -93,3 +94,22 @@ def test_tuning_reports_one_best_setting(spark, sf001):
     assert len(best) == 1 and best[0].test_auc is not None
     assert best[0].mean_cv_auc == max(r.mean_cv_auc for r in rows)
     assert all(r.test_auc is None for r in rows if not r.is_best)
+
+
+def test_probabilities_can_be_taken_at_their_word(spark, data_root_large):
+    bands = models.arrest_probability_calibration(spark, data_root_large).collect()
+    rows, arrests = sum(b.rows for b in bands), sum(b.arrests for b in bands)
+    by_type = models._type_rate_predicted(spark, data_root_large)
+    plain = by_type.groupBy(F.least(F.floor(F.col("score") * 10), F.lit(9))).agg(F.count("*").alias("rows"), F.avg("label").alias("arrest_share")).collect()
+    told_apart = lambda found: sum(b.rows * (b.arrest_share - arrests / rows) ** 2 for b in found)
+    assert rows == sum(b.rows for b in plain) >= 10_000
+    assert all(abs(b.mean_probability - b.arrest_share) <= 0.05 for b in bands if b.rows >= 1000)
+    assert told_apart(bands) >= 0.9 * told_apart(plain)
+
+
+def test_nothing_to_calibrate_without_both_outcomes(spark):
+    # Made-up incidents without an arrest.
+    rows = [(i, "T", "false", 1.0, 2.0, 0, "train" if i % 2 else "test") for i in range(20)]
+    table = spark.createDataFrame(rows, "id long, primary_type string, domestic_text string, district double, hour double, label int, split string")
+    assert calibrated_probabilities(table).count() == 0
+    assert calibrated_probabilities(table.limit(0)).count() == 0
