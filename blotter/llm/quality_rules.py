@@ -42,6 +42,8 @@ FARTHEST = 33.4
 # languages with fewer in those with all other such languages.
 LEAST_DOCUMENTS = 100
 STEPS = 20
+# Estimates that are sent to every executor, of about 200 bytes each.
+MOST_SENT = 50_000
 
 
 def measure(docs: DataFrame, text: str) -> DataFrame:
@@ -163,18 +165,20 @@ def smallest_determinants(rows: DataFrame) -> DataFrame:
     """The minimum-covariance-determinant estimate of each _group of ``rows``."""
     start = lambda name: rows.withColumn("_start", F.lit(name))
     now = medians_and_quartiles(start("medians")).unionByName(mean_and_covariance(start("means"))).checkpoint()
+    # So few that documents needn't move to their group, which may hold a third of them all.
+    sent = F.broadcast if now.count() <= MOST_SENT else lambda estimates: estimates
     before = None
     for _ in range(STEPS):
         # Whole numbers again, so that few distinct ones are counted for the bound.
-        ranked = with_distance(rows, now, ["_group"]).withColumn("_far", _thousandths(F.log1p("distance")))
+        ranked = with_distance(rows, sent(now), ["_group"]).withColumn("_far", _thousandths(F.log1p("distance")))
         bounds = ranked.groupBy("_group", "_start").agg(F.percentile("_far", F.lit(MIDDLE)).alias("_bound"))
-        now = mean_and_covariance(ranked.join(bounds, ["_group", "_start"]).filter("_far <= _bound")).checkpoint()
+        now = mean_and_covariance(ranked.join(sent(bounds), ["_group", "_start"]).filter("_far <= _bound")).checkpoint()
         state = now.agg(F.count("*"), F.sum(_thousandths(F.col("det")))).first()
         if state == before:
             break
         before = state
     lightest = F.min_by(F.struct(*[c for c in now.columns if c not in ("_group", "_start")]), F.struct("det", "_start"))
-    return now.groupBy("_group").agg(lightest.alias("_e")).select("_group", "_e.*")
+    return sent(now.groupBy("_group").agg(lightest.alias("_e")).select("_group", "_e.*"))
 
 
 def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:

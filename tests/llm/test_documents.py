@@ -12,7 +12,8 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from blotter.llm import byte_bpe, components, decontamination, language_mixture, line_templates, near_duplicates, quality_net, secrets
+from blotter.llm import byte_bpe, decontamination, language_mixture, line_templates, near_duplicates, quality_net, secrets
+from blotter.operators import components
 
 DOCS = "doc_id long, text string"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "ru", "sta", "ve") for b in ("ba", "do", "fi", "gu", "pen", "tor", "xi", "zu")]
