@@ -131,6 +131,24 @@ def test_recurring_lines_go_from_short_documents_but_not_from_copies(spark):
     assert found == dict(only) | {key: text.replace(f"{shared}\n", "").replace(f"\n{shared}", "") for key, text in short + near}
 
 
+def test_boilerplate_goes_from_repeated_rows_and_repeated_keys(spark):
+    line = "All rights to this text belong to its authors"
+    rows = [(i, f"{prose(i, 30)}\n{line}") for i in range(12)]
+    rows += [rows[0], rows[0], (1, f"{prose(50, 30)}\n{line}\n{prose(51, 9)}"), (None, f"{prose(60, 30)}\n{line}"), (None, f"{line}\n{prose(61, 30)}")]
+    found = line_templates.drop_boilerplate(spark.createDataFrame(rows, DOCS)).select("doc_id", "text").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(k, t.replace(f"\n{line}", "").replace(f"{line}\n", "")) for k, t in rows], key=str)
+    assert line_templates.drop_boilerplate(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_many_near_copies_keep_their_lines(spark):
+    body = [prose(800 + i, 20).split() for i in range(6)]
+    rng = random.Random(8)
+    # Made up: every copy has other words in a few places, sometimes at the start of a line.
+    rows = [(i, "\n".join(" ".join(rng.choice(WORDS) if rng.random() < 0.03 else w for w in line) for line in body)) for i in range(400)]
+    found = line_templates.drop_boilerplate(spark.createDataFrame(rows, DOCS)).select("doc_id", "text").collect()
+    assert sorted(map(tuple, found)) == rows
+
+
 def test_rows_of_different_numbers_stay(spark):
     rows = [(i, f"{prose(i, 30)}\n{i} {i * 7} {i * 31}\n* * {prose(3, 5)}") for i in range(15)]
     found = {r["doc_id"]: r["text"] for r in line_templates.drop_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
