@@ -102,20 +102,23 @@ def _shares(count: np.ndarray, p: np.ndarray) -> np.ndarray:
     return shares
 
 
-def learn(labelled: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
+def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id") -> LanguageModel:
     """Language models from the texts of ``labelled``; rows without text or language are left out.
 
-    Each language is learned from SAMPLE_PER_LANGUAGE whole texts at most, those of lowest
-    hash. Without labelled rows the model knows no language."""
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    rows = rows.withColumn("draw", F.xxhash64("text"))
+    Each language is learned from about SAMPLE_PER_LANGUAGE whole texts, those of lowest hash
+    of key and text: copies of one text are drawn each for themselves. ``key`` may be
+    missing. A language with a text is always learned. Without labelled rows the model
+    knows no language."""
+    drawn_by = [c for c in (text, key) if c.lower() in [name.lower() for name in labelled.columns]]
+    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(*drawn_by).alias("draw")).dropna(subset=["text", "lang"])
     # One hash bound per language, from its count: the sample needs neither a sort nor a shuffle of texts.
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: (r["n"], r["least"]) for r in rows.groupBy("lang").agg(F.count("*").alias("n"), F.min("draw").alias("least")).collect()}
     if not sizes:
         return LanguageModel([], np.zeros((BINS, 0)))
     names = sorted(sizes)
-    share = F.create_map(*[F.lit(x) for n in names for x in (n, min(1.0, SAMPLE_PER_LANGUAGE / sizes[n]))])
-    sample = rows.filter((F.col("draw") / F.lit(2.0**64) + F.lit(0.5)) <= F.try_element_at(share, "lang"))
+    bound = lambda size, least: max(least, -(2**63) + min(2**64 - 1, 2**64 * SAMPLE_PER_LANGUAGE // size))
+    bounds = F.create_map(*[part for n in names for part in (F.lit(n), F.lit(bound(*sizes[n])).cast("long"))])
+    sample = rows.filter(F.col("draw") <= F.try_element_at(bounds, F.col("lang")))
 
     def count_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}

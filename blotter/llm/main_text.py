@@ -23,11 +23,12 @@ _NAMES = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Elements whose content is never text of the page.
-HIDDEN = {"script", "style", "noscript", "template", "svg", "iframe", "object", "canvas", "math", "head", "title"}
+HIDDEN = {"script", "style", "noscript", "template", "svg", "iframe", "object", "canvas", "head", "title"}
 # Elements inside a line of text; every other element ends a block.
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike"
-    " strong sub sup time tt u var wbr".split()
+    " strong sub sup time tt u var wbr math mfrac mi mn mo mover mroot mrow ms msqrt mstyle msub msubsup msup mtext"
+    " munder munderover semantics".split()
 )
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 ARTICLE = {"article", "main"}
@@ -39,6 +40,10 @@ ASIDE_WORDS = set(
     " pagination popup promo promotion related replies reply respond search share sharing sidebar signup social sponsor"
     " sponsored subscribe tags toolbar widget".split()
 )
+# What an element has or lacks isn't what it is: "with-sidebar".
+NOT_ITSELF = re.compile(r"(?i)^(?:has|no|with|without)[-_].*")
+# Of the words above, those that are also subjects: in an article they need to stand alone.
+SUBJECTS = set("ad banner footer label menu notice promotion related response search share social sponsor tags toolbar".split())
 ARTICLE_WORDS = {"article", "content", "entry", "main", "post", "story"}
 
 
@@ -78,9 +83,13 @@ class _Page:
 
 
 def _opened(tag: str, attributes: str, outer: _Open) -> _Open:
-    named = {w.lower() for m in _NAMES.finditer(attributes) for w in _WORD.findall(m[1] or m[2] or m[3] or "")} if attributes else set()
+    values = [name for m in _NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split()] if attributes else []
+    named = {w.lower() for name in values if not NOT_ITSELF.match(name) for w in _WORD.findall(name)}
     article = outer.in_article or tag in ARTICLE or bool(named & ARTICLE_WORDS)
-    aside = tag in ASIDE or (tag == "header" and not outer.in_article) or bool(named & ASIDE_WORDS)
+    beside = named & ASIDE_WORDS
+    if outer.in_article and tag == "section" and beside <= SUBJECTS and len(values) > 1:
+        beside = set()
+    aside = tag in ASIDE or (tag == "header" and not outer.in_article) or bool(beside)
     return _Open(tag, article, outer.in_aside or (aside and tag not in ("html", "body", *ARTICLE)), outer.marked or "data-main" in attributes)
 
 

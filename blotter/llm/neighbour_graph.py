@@ -7,7 +7,7 @@ compared with one another. A query walks the finished graph greedily: the best v
 found so far lead to their neighbours, until the rounds are over. What it found is ranked
 by the exact inner product.
 
-Vectors travel as one byte per component; only the final ranking reads the originals. Every
+Vectors travel as one byte per component and a scale; only the final ranking reads the originals. Every
 vector is in the graph. The split points of the forest come from a bounded sample.
 """
 
@@ -40,19 +40,26 @@ def usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
 
 
 def as_codes(rows: DataFrame) -> DataFrame:
-    """id and code: the components as single bytes, on one scale for the whole table."""
-    largest = rows.select(F.max(F.array_max(F.transform("vector", F.abs)))).first()[0] or 1.0
+    """id and code: the components as single bytes after the vector's own scale, so that one
+    long vector doesn't round the others to nothing."""
+
+    def encoded(vector: np.ndarray) -> bytes:
+        own = np.asarray(vector, float)
+        largest = np.abs(own).max()
+        return np.float32(np.clip(largest / 127, 1e-15, 1e15)).tobytes() + np.rint(own / largest * 127).astype(np.int8).tobytes()
 
     @F.pandas_udf("binary")
     def code(vectors: pd.Series) -> pd.Series:
-        return vectors.map(lambda v: np.rint(np.asarray(v, float) * (127 / largest)).astype(np.int8).tobytes())
+        return vectors.map(encoded)
 
     return rows.select("id", code("vector").alias("code"))
 
 
 def matrix(codes: Iterable[bytes]) -> np.ndarray:
+    """The vectors of ``codes``, one a row."""
     codes = list(codes)
-    return np.frombuffer(b"".join(codes), np.int8).reshape(len(codes), -1).astype(np.float32)
+    packed = np.frombuffer(b"".join(codes), np.int8).reshape(len(codes), -1)
+    return packed[:, 4:] * np.ascontiguousarray(packed[:, :4]).view(np.float32)
 
 
 def table_of(columns: tuple[str, ...], parts: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
@@ -160,7 +167,7 @@ def walk(graph: DataFrame, links: DataFrame, codes: DataFrame, queries: DataFram
         for batch in batches:
             found = []
             for query, own, floor, others, near in zip(batch["query"], batch["own"], batch["floor"], batch["others"], batch["codes"], strict=True):
-                scores = matrix(near) @ np.frombuffer(own, np.int8).astype(np.float32)
+                scores = matrix(near) @ matrix([own])[0]
                 keep = (scores > floor) & (others != query)
                 found.append((np.full(keep.sum(), query), others[keep], scores[keep]))
             if found:

@@ -183,6 +183,14 @@ def test_languages_of_pure_and_mixed_texts(spark):
     assert {r["lang_pred"] for r in language_mixture.identify(docs, unknown).collect()} == {"und"}
 
 
+def test_a_language_of_copies_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(language_mixture, "SAMPLE_PER_LANGUAGE", 5)
+    rows = [(i, "bdgklo gold bold", "aa") for i in range(300)] + [(i, f"{'mnprsu spurn'} {prose(i, 5)}", "bb") for i in range(300, 600)]
+    for table in (spark.createDataFrame(rows, f"{DOCS}, lang string"), spark.createDataFrame([r[1:] for r in rows], "text string, lang string")):
+        model = language_mixture.learn(table)
+        assert model.mixture("bdgklo gold bold")[0][0][0] == "aa" and model.mixture(rows[-1][1])[0][0][0] == "bb"
+
+
 def test_secrets_by_pattern_and_by_randomness(spark):
     samples = secrets.labelled_samples(spark.createDataFrame([(i, prose(i, 200)) for i in range(20)], DOCS))
     ratios = secrets.learn(samples)

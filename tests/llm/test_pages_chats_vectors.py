@@ -16,11 +16,14 @@ def test_main_text_of_pages(spark):
         f"<header>Shop</header><main><p>{LONG}</p><script>var a='<p>no</p>'</script><div class=\"ad\">Buy</div></main>": LONG,
         f"<!-- <p>no</p> --><div id='content'><p>{LONG}</p></div><div class='comments'><p>{LONG}</p></div>": LONG,
         "": "", "<p": "<p", "<article>open": "open",
+        f"<div class='content with-sidebar'><p>{LONG}</p></div><div class='sidebar'><p>{LONG}</p></div>": LONG,
+        f"<article><p>{LONG}</p><section class='social history'><p>{LONG}</p></section><p>Sum <math><mi>x</mi></math> here</p></article>": f"{LONG}\n{LONG}\nSum x here",
     }
     rows = [*enumerate(pages), (99, None)]
     found = {r["page_id"]: r["text"] for r in main_text.extract(spark.createDataFrame(rows, "page_id long, html string").withColumn("text", F.lit(1))).collect()}
     assert found[99] == ""
     assert [found[i] for i in range(4)] == list(pages.values())[:4] and found[5] == "open"
+    assert [found[i] for i in (6, 7)] == list(pages.values())[6:]
 
 
 def test_branches_are_ranked_and_texts_cannot_forge_turns(spark):
@@ -71,3 +74,15 @@ def test_equal_vectors_are_all_found_in_order_of_their_keys(spark):
     for row, query in enumerate(range(0, len(vectors), 7)):
         order = [i for i in np.lexsort((np.arange(len(vectors)), -exact[row])) if i != query][:5]
         assert found[found["query_id"] == query].sort_values("rank")["vec_id"].tolist() == order
+
+
+def test_one_very_long_vector_leaves_the_others_their_neighbours(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(2500, 16))
+    vectors[7] *= 1000
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbour_graph.nearest(table, table.filter("vec_id % 50 = 0"), 10).toPandas()
+    exact = vectors @ vectors.T
+    np.fill_diagonal(exact, -np.inf)
+    hits = sum(len({*part["vec_id"]} & {*np.argsort(-exact[query])[:10]}) for query, part in found.groupby("query_id"))
+    assert hits >= 0.9 * 500
