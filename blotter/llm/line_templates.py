@@ -33,6 +33,8 @@ LEAST_TOKENS = 3
 FIXED = 0.6
 # Share of a document's words that are as rare as the document itself.
 OWN = 1 / 6
+# Leaves that are sent to every executor, of 8 bytes each, so that lines needn't move to meet them.
+MOST_SENT = 1_000_000
 # Stands for a token with a digit; no token is empty.
 VARIABLE = ""
 # A document is known by digests of its key and its text, so repeated keys don't mix texts.
@@ -91,6 +93,7 @@ def boilerplate_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     leaves = slim.select(*DOCUMENT, F.get("_anchors", F.lit(0)).alias("_leaf"))
     often = leaves.groupBy("_leaf").count().filter(F.col("count") >= documents).select("_leaf")
     open_leaves = _enough(weighed(leaves.join(often, "_leaf").distinct()), ["_leaf"], documents).checkpoint()
+    open_leaves = F.broadcast(open_leaves) if open_leaves.count() <= MOST_SENT else open_leaves
     found = weighed(lines.select(*DOCUMENT, "_place", "_leaf", "_tokens").join(open_leaves, "_leaf"))
     fields = found.select(*DOCUMENT, "_weight", "_place", "_leaf", F.posexplode("_tokens").alias("_at", "_token"))
     # Odd for a word, even for a variable field.
