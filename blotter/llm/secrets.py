@@ -40,9 +40,12 @@ def labelled_samples(docs: DataFrame, text: str = "text", words: int = SAMPLED_W
     """value, is_random: identifiers as programs write them, made from words of the corpus,
     and random strings, made from digests of the same words.
 
-    At most ``words`` words, those of lowest hash in a sample of the documents."""
+    At most ``words`` words, those of lowest hash in a sample of the documents. Hashes choose
+    the documents, so that their texts stay where they are."""
     token = F.explode(F.regexp_extract_all(F.col(text), F.lit("[A-Za-z]{3,}"), F.lit(0)))
-    some = docs.select(text).withColumn("_h", F.xxhash64(text)).orderBy("_h").limit(words // 10).select(token.alias("w"))
+    hashed = docs.select(text).filter(F.col(text).isNotNull()).withColumn("_h", F.xxhash64(text))
+    last = hashed.select("_h").distinct().orderBy("_h").limit(words // 10).agg(F.max("_h")).first()[0]
+    some = hashed.filter(F.col("_h") <= F.lit(last)).select(token.alias("w"))
     chosen = some.distinct().orderBy(F.xxhash64("w"), "w").limit(words)
     low = F.lower("w")
     keys = [F.regexp_replace(F.base64(F.unhex(F.sha2(F.concat("w", F.lit(salt)), 512))), "=", "") for salt in "abcd"]
