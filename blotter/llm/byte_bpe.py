@@ -34,11 +34,11 @@ from blotter.llm.columns import with_fields
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Distinct pre-tokens whose ids a Python worker remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 # Characters of text whose new pre-tokens are merged together.
 MERGED_CHARACTERS = 8_000_000
 # Bytes of new pre-tokens that are merged together, unless one alone is longer.
-MERGED_BYTES = 1_000_000
+MERGED_BYTES = 400_000
 
 
 class RankQueue:
