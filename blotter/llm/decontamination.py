@@ -8,7 +8,8 @@ threshold are scored in full, as in block-max WAND; all passages of a document a
 together. For what is retrieved, the item's question and answer are looked for in the document.
 
 The index is sent to the executors, so it is made of no more than ITEMS_PER_INDEX items;
-more items mean more indexes over the same documents, and the same result.
+more items mean more indexes over the same documents. Terms are weighted by their use in
+all items, so the number of indexes doesn't change a score.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.columns import with_fields
@@ -65,6 +66,21 @@ def overlap(part: np.ndarray, words: np.ndarray) -> float:
     return float(np.isin(sequences(part, size), sequences(words, size)).mean()) if size else 1.0
 
 
+def parts_of(words: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The terms of each part of an item, with their counts."""
+    return [np.unique(words[start : start + PASSAGE // 2], return_counts=True) for start in range(0, len(words), PASSAGE // 2)]
+
+
+@dataclass
+class TermUse:
+    """How many parts of all items there are, their mean length, and how many use each of ``terms``."""
+
+    parts: int
+    length: float
+    terms: np.ndarray
+    used: np.ndarray
+
+
 @dataclass
 class ItemIndex:
     """Postings by term, rare terms first; deferred terms only count in full scores."""
@@ -80,23 +96,24 @@ class ItemIndex:
     scores: list[dict[int, float]]
 
     @classmethod
-    def of(cls, items: list[tuple[int, str]]) -> ItemIndex:
+    def of(cls, items: list[tuple[int, str]], use: TermUse) -> ItemIndex:
+        """The index of ``items``; ``use`` knows all their terms, in rising order."""
         ids, owners, both, bags = [], [], [], []
         for item, text in items:
             words = words_of(text)
             if len(words):
                 question, answer = question_and_answer(text)
-                for start in range(0, len(words), PASSAGE // 2):
-                    owners.append(len(ids))
-                    bags.append(np.unique(words[start : start + PASSAGE // 2], return_counts=True))
+                parts = parts_of(words)
+                owners.extend([len(ids)] * len(parts))
+                bags.extend(parts)
                 ids.append(item)
                 both.append((words_of(question), words_of(answer)))
         terms, used = np.unique(np.concatenate([t for t, _ in bags]), return_counts=True) if bags else (np.zeros(0, np.uint64), np.zeros(0, int))
-        idf = np.log1p((len(bags) - used + 0.5) / (used + 0.5))
-        length = np.array([c.sum() for _, c in bags], float)
+        everywhere = use.used[np.searchsorted(use.terms, terms)]
+        idf = np.log1p((use.parts - everywhere + 0.5) / (everywhere + 0.5))
         scores = []
-        for (bag, count), size in zip(bags, length, strict=True):
-            raw = idf[np.searchsorted(terms, bag)] * count * (K1 + 1) / (count + K1 * (1 - B + B * size / length.mean()))
+        for bag, count in bags:
+            raw = idf[np.searchsorted(terms, bag)] * count * (K1 + 1) / (count + K1 * (1 - B + B * count.sum() / use.length))
             scores.append(dict(zip(np.searchsorted(terms, bag).tolist(), (raw / raw.sum()).tolist(), strict=True)))
         held: list[list[tuple[int, float]]] = [[] for _ in terms]
         for part, own in enumerate(scores):
@@ -167,11 +184,27 @@ class ItemIndex:
         return out
 
 
-def indexes(items: DataFrame, item: str = "item_id", text: str = "text") -> list[DataFrame]:
-    """``items`` in parts of about ITEMS_PER_INDEX rows; a null or empty text is no item."""
+def indexes(items: DataFrame, item: str = "item_id", text: str = "text") -> Iterator[ItemIndex]:
+    """Indexes of about ITEMS_PER_INDEX of ``items`` each; a text without words is no item."""
+
+    @F.pandas_udf("array<struct<size: long, terms: array<long>>>")
+    def parts(texts: pd.Series) -> pd.Series:
+        cut = [[{"size": int(n.sum()), "terms": t.view(np.int64)} for t, n in parts_of(words_of(text))] for text in texts]
+        return pd.Series(cut, dtype=object)
+
     rows = items.select(F.col(item).alias("item"), F.col(text).alias("text")).filter(F.trim("text") != "")
-    parts = -(-rows.count() // ITEMS_PER_INDEX)
-    return [rows.filter(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part) for part in range(parts)]
+    count = -(-rows.count() // ITEMS_PER_INDEX)
+    rows = rows.withColumn("index", F.pmod(F.xxhash64("item", "text"), F.lit(max(1, count))))
+    bags = rows.select("index", F.explode(parts("text")).alias("part"))
+    total, length = bags.agg(F.count("*"), F.avg("part.size")).first()
+    held = bags.select("index", F.explode("part.terms").alias("term")).groupBy("term", "index").agg(F.count("*").alias("n"))
+    used = held.withColumn("used", F.sum("n").over(Window.partitionBy("term")))  # a term has one row for each index
+    for index in range(count if total else 0):
+        own = used.filter(F.col("index") == index).select("term", "used").toPandas()
+        terms = own["term"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(terms)
+        texts = rows.filter(F.col("index") == index).orderBy("item", "text").collect()
+        yield ItemIndex.of([(r["item"], r["text"]) for r in texts], TermUse(total, length, terms[order], own["used"].to_numpy()[order]))
 
 
 LEAKS = "array<struct<item_id: long, score: double, question: double, answer: double>>"
@@ -196,7 +229,6 @@ def find_leaks(docs: DataFrame, items: DataFrame, item: str = "item_id", text: s
     A null or empty text holds none, and without items no text does. An existing column
     ``leaks`` is replaced."""
     found = [F.array().cast(LEAKS)]
-    for part in indexes(items, item):
-        rows = [(r["item"], r["text"]) for r in part.orderBy("item", "text").collect()]
-        found.append(leaks_by(docs.sparkSession.sparkContext.broadcast(ItemIndex.of(rows)))(F.col(text)))
+    for index in indexes(items, item):
+        found.append(leaks_by(docs.sparkSession.sparkContext.broadcast(index))(F.col(text)))
     return with_fields(docs, F.struct(F.concat(*found).alias("leaks")), "leaks")
