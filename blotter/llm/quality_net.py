@@ -1,9 +1,8 @@
 """Text quality from a byte-level convolutional network.
 
 Every filter is slid over the bytes of the whole text, in chunks that overlap by the
-filter's width, and its strongest response anywhere is kept. One more channel compares the
-text with itself a few bytes earlier, which shows repeated words whatever the word. A
-logistic unit combines the responses into one probability.
+filter's width, and its strongest response anywhere is kept. A logistic unit combines the
+responses into one probability.
 """
 
 from __future__ import annotations
@@ -19,11 +18,6 @@ from pyspark.sql import functions as F
 WIDTH = 5
 FILTERS = 16
 CHUNK = 8192
-# The text is compared with itself so many bytes earlier, in blocks of BLOCK bytes.
-LAGS = range(2, 41)
-BLOCK = 64
-# Weight of the self match beside the filters when learning starts.
-MATCH_SCALE = 4
 # Labelled texts learned from, at most, for each label; longer texts than LEARN_BYTES are left out.
 SAMPLE_PER_LABEL = 1_000
 LEARN_BYTES = 20_000
@@ -37,22 +31,9 @@ def as_bytes(text: str | None) -> np.ndarray:
     return np.frombuffer(raw.ljust(WIDTH, b"\n"), np.uint8)
 
 
-def self_match(raw: np.ndarray) -> float:
-    """The largest share of a block that equals the text some fixed number of bytes earlier."""
-    best = 0
-    for start in range(0, len(raw), CHUNK):
-        piece = raw[max(0, start - LAGS[-1]) : start + CHUNK]
-        for lag in LAGS:
-            same = piece[lag:] == piece[:-lag]
-            blocks = same[: len(same) // BLOCK * BLOCK].view(np.uint64)
-            if len(blocks):
-                best = max(best, int(np.bitwise_count(blocks).reshape(-1, BLOCK // 8).sum(1, dtype=np.uint8).max()))
-    return best / BLOCK
-
-
 @dataclass
 class QualityNet:
-    """filters: by place in the window, byte and filter; weights: of the responses and the self match."""
+    """filters: by place in the window, byte and filter; weights: of the responses."""
 
     filters: np.ndarray
     weights: np.ndarray
@@ -75,8 +56,7 @@ class QualityNet:
 
     def score(self, text: str | None) -> float:
         """The probability that the text is of good quality."""
-        raw = as_bytes(text)
-        inputs = np.append(np.tanh(self.responses(raw)[0]), MATCH_SCALE * self_match(raw))
+        inputs = np.tanh(self.responses(as_bytes(text))[0])
         return float(1 / (1 + np.exp(-np.clip(inputs @ self.weights + self.bias, -30, 30))))
 
 
@@ -85,28 +65,27 @@ def fit(texts: list[str], labels: list[int]) -> QualityNet:
 
     Each label counts the same in total. With one label or none, every score is 0.5."""
     rng = np.random.default_rng(SEED)
-    net = QualityNet(rng.normal(0, 0.1, (WIDTH, 256, FILTERS)).astype(np.float32), np.zeros(FILTERS + 1), 0.0)
+    net = QualityNet(rng.normal(0, 0.1, (WIDTH, 256, FILTERS)).astype(np.float32), np.zeros(FILTERS), 0.0)
     y = np.array(labels, float)
     if len(set(labels)) < 2:
         return net
-    net.weights[:FILTERS] = np.where(np.arange(FILTERS) % 4, -1.0, 1.0)
+    net.weights = np.where(np.arange(FILTERS) % 4, -1.0, 1.0)
     importance = np.where(y == 1, 0.5 / (y == 1).mean(), 0.5 / (y == 0).mean())
     raws = [as_bytes(t) for t in texts]
-    matches = [MATCH_SCALE * self_match(r) for r in raws]
     moments = {k: [np.zeros_like(v, float), np.zeros_like(v, float)] for k, v in (("f", net.filters), ("w", np.append(net.weights, 0)))}
     step, batch = 0, 16
     for epoch in range(EPOCHS):
         order = rng.permutation(len(raws))
         for first in range(0, len(order), batch):
             step += 1
-            slope_f, slope_w = np.zeros(net.filters.shape), np.zeros(FILTERS + 2)
+            slope_f, slope_w = np.zeros(net.filters.shape), np.zeros(FILTERS + 1)
             for i in order[first : first + batch]:
                 best, where = net.responses(raws[i])
                 hidden = np.tanh(best)
-                inputs = np.append(hidden, [matches[i], 1.0])
+                inputs = np.append(hidden, 1.0)
                 error = (1 / (1 + np.exp(-np.clip(inputs @ np.append(net.weights, net.bias), -30, 30))) - y[i]) * importance[i]
                 slope_w += error * inputs
-                back = error * net.weights[:FILTERS] * (1 - hidden**2)
+                back = error * net.weights * (1 - hidden**2)
                 for j in range(WIDTH):
                     np.add.at(slope_f[j], (raws[i][where + j], np.arange(FILTERS)), back)
             rate = 0.02 * (1 - epoch / EPOCHS)
