@@ -10,7 +10,8 @@
    the smallest document of its buckets that looks most alike; what still lies in different
    components then is compared pair by pair, within a bucket and where a bound on the
    sets' difference allows a link. Copies of one text are thus joined without listing
-   their pairs, and texts that are merely similar are left out early.
+   their pairs, and texts that are merely similar are left out early. A large bucket is
+   dealt into parts, and every two parts meet in a task of their own.
 4. Every link is confirmed on the full sets, and union-find gives the groups.
 """
 
@@ -37,6 +38,8 @@ SLOTS = 256
 BANDS, BAND_SLOTS, SHORT_BAND_SLOTS = 100, 10, 8
 # Bins of a set whose numbers of shingles are kept as even or odd.
 PARITIES = 1024
+# Documents of a bucket that one task compares with as many others, about.
+DEALT = 2000
 # Elements walked together; signatures of parts combine by their minimum.
 WALKED = 4096
 
@@ -170,6 +173,20 @@ def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.filter(100 * shared >= percent * (F.size("_a") + F.size("_b") - shared)).select("a", "b")
 
 
+def pairs_in_buckets(members: DataFrame, percent: int) -> DataFrame:
+    """a and b, the smaller key first: members of one band that lie in different components
+    and may be linked. ``members``: band, key, component, n_shingles and parities."""
+    parts = members.groupBy("band").agg(F.ceil(F.count("*") / DEALT).cast("int").alias("_parts"))
+    row = F.struct("key", "component", "n_shingles", "parities")
+    dealt = members.join(parts, "band").withColumn("_part", F.pmod(F.xxhash64("key", "band"), F.col("_parts")).cast("int"))
+    left = dealt.select("band", F.col("_part").alias("p"), F.explode(F.sequence("_part", F.col("_parts") - 1)).alias("q"), row.alias("x"))
+    right = dealt.select("band", F.explode(F.sequence(F.lit(0), "_part")).alias("p"), F.col("_part").alias("q"), row.alias("y"))
+    x, y = F.col("x"), F.col("y")
+    met = left.join(right, ["band", "p", "q"]).filter((F.col("p") < F.col("q")) | (x["key"] < y["key"]))
+    apart = met.filter((x["component"] != y["component"]) & may_link(x, y, percent))
+    return apart.select(F.least(x["key"], y["key"]).alias("a"), F.greatest(x["key"], y["key"]).alias("b")).distinct()
+
+
 def near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = SHINGLE, percent: int = PERCENT
 ) -> DataFrame:
@@ -212,13 +229,7 @@ def near_duplicates(
     grouped = grouped.select("key", "band", F.coalesce("component", "key").alias("component")).checkpoint()
     split = grouped.groupBy("band").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).filter("_a < _b").select("band")
     open_members = grouped.join(split, "band").checkpoint()
-    row = F.struct("key", "component", "n_shingles", "parities")
-    open_members = open_members.join(sized, "key").select("band", row.alias("x"))
-    other = open_members.select(F.col("band").alias("_band"), F.col("x").alias("y"))
-    x, y = F.col("x"), F.col("y")
-    apart = (x["key"] < y["key"]) & (x["component"] != y["component"]) & may_link(x, y, percent)
-    rest = open_members.join(other, (F.col("band") == F.col("_band")) & apart).select(x["key"].alias("a"), y["key"].alias("b"))
-    more = confirmed(rest.distinct())
+    more = confirmed(pairs_in_buckets(open_members.join(sized, "key"), percent))
 
     groups = connected(links.unionByName(more))
     of_first = firsts.join(groups, firsts["first"] == groups["node"], "left").select(*same_set, F.coalesce("component", "first").alias("_group"))

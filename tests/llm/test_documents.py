@@ -88,6 +88,21 @@ def test_near_duplicates_equal_all_pairs(spark, percent):
     assert near_duplicates.near_duplicates(docs.limit(0)).isEmpty()
 
 
+def test_large_buckets_are_dealt_and_lose_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "DEALT", 3)
+    body = prose(3, 120).split()
+    # Made up: a chain of texts, each like the next but ever less like the first.
+    texts = {i: " ".join([*(f"new{k}" for k in range(2 * i)), *body[2 * i :]]) for i in range(30)}
+    members = near_duplicates.sketches(spark.createDataFrame(list(texts.items()), DOCS), "doc_id", "text", 5, 85)
+    members = members.withColumn("component", F.col("key") % 20).withColumn("band", F.col("key") % 2)
+    found = [tuple(r) for r in near_duplicates.pairs_in_buckets(members, 85).collect()]
+    linked = {(a, b) for a in texts for b in texts if a < b and by_hand({a: texts[a], b: texts[b]}, 85)[b][1] == a}
+    assert len(found) == len(set(found)) and all(a < b and (b - a) % 2 == 0 and (b - a) % 20 for a, b in found)
+    assert {(a, b) for a, b in linked if (b - a) % 2 == 0 and (b - a) % 20} <= set(found)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(texts.items()), DOCS)).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == by_hand(texts, 85)
+
+
 def test_one_of_two_documents_of_similarity_082_stays(spark):
     words = prose(1, 104).split()
     changed = [w if i not in (20, 60) else "new" for i, w in enumerate(words)]
@@ -168,6 +183,19 @@ def test_leaked_items_are_found_and_others_are_not(spark):
     assert none.filter(F.size("leaks") > 0).isEmpty()
 
 
+def test_the_number_of_indexes_changes_no_score(spark, monkeypatch):
+    items = [(i, f"{prose(900 + i % 30, 25)}. {prose(950 + i, 6)}.") for i in range(60)] + [(99, "?!")]
+    docs = spark.createDataFrame([(i, f"{prose(i, 90)} {items[i][1]} {prose(i + 50, 70)}") for i in range(60)], DOCS)
+
+    def leaks() -> list[list[tuple]]:
+        found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+        return [sorted(map(tuple, r["leaks"])) for r in found.orderBy("doc_id").collect()]
+
+    once = leaks()
+    monkeypatch.setattr(decontamination, "ITEMS_PER_INDEX", 7)
+    assert leaks() == once and all(once)
+
+
 def test_languages_of_pure_and_mixed_texts(spark):
     letters = {"aa": "bdgklo ", "bb": "mnprsu ", "cc": "aefhtz "}
     text = lambda lang, seed, n: "".join(random.Random(seed).choices(letters[lang], k=n))
