@@ -15,14 +15,21 @@ from pyspark.sql import functions as F
 from blotter.operators.ranking import running_totals_before
 
 
-def confusion_cells(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+def _rows_where(condition: Column, weight: str | None) -> Column:
+    """The number of rows that meet a condition; with ``weight``, each stands for so many."""
+    if weight is None:
+        return F.count_if(condition)
+    return F.coalesce(F.sum(F.when(condition, F.col(weight))), F.lit(0)).cast("long")
+
+
+def confusion_cells(scored: DataFrame, label: str = "label", prediction: str = "prediction", weight: str | None = None) -> DataFrame:
     """One row: tn, fp, fn, tp."""
     y, p = F.col(label), F.col(prediction)
     return scored.agg(
-        F.count_if((y == 0) & (p == 0)).alias("tn"),
-        F.count_if((y == 0) & (p == 1)).alias("fp"),
-        F.count_if((y == 1) & (p == 0)).alias("fn"),
-        F.count_if((y == 1) & (p == 1)).alias("tp"),
+        _rows_where((y == 0) & (p == 0), weight).alias("tn"),
+        _rows_where((y == 0) & (p == 1), weight).alias("fp"),
+        _rows_where((y == 1) & (p == 0), weight).alias("fn"),
+        _rows_where((y == 1) & (p == 1), weight).alias("tp"),
     )
 
 
@@ -54,11 +61,11 @@ def metrics_from_cells(cells: DataFrame) -> DataFrame:
     )
 
 
-def roc_auc(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
+def roc_auc(scored: DataFrame, score: str = "score", label: str = "label", weight: str | None = None) -> DataFrame:
     """One row: positives, negatives and the exact tie-aware AUC (null when a class is empty)."""
     rows = scored.filter(F.col(score).isNotNull())
     per_score = rows.groupBy(score).agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
+        _rows_where(F.col(label) == 1, weight).alias("pos"), _rows_where(F.col(label) == 0, weight).alias("neg")
     )
     ordered = running_totals_before(per_score, [F.col(score).asc()], ["neg"])
     return _auc_from(ordered)

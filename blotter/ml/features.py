@@ -108,6 +108,20 @@ def flattened(features_rows: DataFrame) -> DataFrame:
     ).drop(*FEATURES).withColumnsRenamed({f"_v_{name}": name for name in FEATURES})
 
 
+def counted(prepared: Prepared, rows: DataFrame, *more: str) -> DataFrame:
+    """features, label, weight and the columns ``more``: each combination of them once, with its
+    number of rows as weight. Sorted, so that equal tables give equal models."""
+    keys = [*FEATURES, "label", *more]
+    groups = rows.groupBy(*keys).agg(F.count("*").cast("double").alias("weight")).sortWithinPartitions(*keys)
+    return prepared.pipeline.stages[-1].transform(groups).select("features", "label", *more, "weight")
+
+
+def in_few_parts(rows: DataFrame, rows_a_part: int = 10_000) -> DataFrame:
+    """Cached ``rows`` in no more partitions than their number is worth: growing trees moves
+    the figures of every node once per partition, however few rows that has."""
+    return rows.coalesce(max(1, -(-rows.count() // rows_a_part)))
+
+
 def max_bins(prepared: Prepared) -> int:
     """Trees need at least as many bins as the largest categorical feature has values."""
     return max(32, len(prepared.type_labels))

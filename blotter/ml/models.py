@@ -1,8 +1,10 @@
 """The three arrest classifiers, their comparison, tuning and saved-model scoring.
 
-Training rows are cached while a model fits and released afterwards; iterative
-learners checkpoint to the session's shared folder so that a lost executor does not
-replay their whole lineage.
+The features have few different values together (districts, offence types, hours and the
+domestic flag), so models fit on each combination once, weighted by its number of rows: a
+longer table makes the weights larger, not the fit longer. These rows are cached while a
+model fits and released afterwards; iterative learners checkpoint to the session's shared
+folder so that a lost executor does not replay their whole lineage.
 """
 
 from __future__ import annotations
@@ -18,20 +20,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.ml.evaluation import class1_probability, confusion_cells, metrics_from_cells, roc_auc
-from blotter.ml.features import FEATURES, Prepared, max_bins
+from blotter.ml.features import FEATURES, Prepared, counted, in_few_parts, max_bins
 
 SEED = 42
 MODEL_NAMES = ("logistic_regression", "random_forest", "boosted_trees")
 
 
 def logistic(prepared: Prepared) -> LogisticRegression:
-    return LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
+    return LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=100, regParam=0.01)
 
 
 def forest(prepared: Prepared, num_trees: int = 100, max_depth: int = 5) -> RandomForestClassifier:
     return RandomForestClassifier(
         featuresCol="features",
         labelCol="label",
+        weightCol="weight",
         numTrees=num_trees,
         maxDepth=max_depth,
         maxBins=max_bins(prepared),
@@ -44,6 +47,7 @@ def boosted(prepared: Prepared, max_iter: int = 50, max_depth: int = 5) -> GBTCl
     return GBTClassifier(
         featuresCol="features",
         labelCol="label",
+        weightCol="weight",
         maxIter=max_iter,
         maxDepth=max_depth,
         maxBins=max_bins(prepared),
@@ -64,22 +68,22 @@ class Fitted:
 
 def fit(prepared: Prepared, name: str) -> Fitted:
     """Fit one named classifier on the training rows, timing the fit."""
-    train = prepared.train.select("features", "label").cache()
+    train = counted(prepared, prepared.train).cache()
     try:
+        few = in_few_parts(train)
         started = time.perf_counter()
-        model = ESTIMATORS[name](prepared).fit(train)
+        model = ESTIMATORS[name](prepared).fit(few)
         return Fitted(name, model, time.perf_counter() - started)
     finally:
         train.unpersist()
 
 
-def score(model, rows: DataFrame) -> DataFrame:
-    """id, updated_on, label, class-1 probability and the prediction (1.0 above 0.5)."""
+def score(model, rows: DataFrame, keep: tuple[str, ...] = ("id", "updated_on")) -> DataFrame:
+    """The columns ``keep``, label, class-1 probability and the prediction (1.0 above 0.5)."""
     scored = model.transform(rows)
     p = class1_probability("probability")
     return scored.select(
-        "id",
-        "updated_on",
+        *keep,
         "label",
         p.alias("probability"),
         F.when(p > 0.5, 1.0).otherwise(0.0).alias("prediction"),
@@ -88,9 +92,9 @@ def score(model, rows: DataFrame) -> DataFrame:
 
 def test_metrics(fitted: Fitted, prepared: Prepared) -> DataFrame:
     """One row of held-out metrics for a fitted model."""
-    scored = score(fitted.model, prepared.test)
-    cells = metrics_from_cells(confusion_cells(scored))
-    auc = roc_auc(scored, "probability")
+    scored = score(fitted.model, counted(prepared, prepared.test), keep=("weight",))
+    cells = metrics_from_cells(confusion_cells(scored, weight="weight"))
+    auc = roc_auc(scored, "probability", weight="weight")
     return cells.join(auc.select("auc"), how="left").select(
         F.lit(fitted.name).alias("model"),
         "auc",
@@ -176,7 +180,7 @@ def tune_forest(
     params = (
         ParamGridBuilder().addGrid(rf.numTrees, list(grid["num_trees"])).addGrid(rf.maxDepth, list(grid["max_depth"])).build()
     )
-    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability", metricName="areaUnderROC")
+    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability", weightCol="weight", metricName="areaUnderROC")
     cv = CrossValidator(
         estimator=rf,
         estimatorParamMaps=params,
@@ -186,13 +190,14 @@ def tune_forest(
         parallelism=parallelism,
         seed=SEED,
     )
-    train = prepared.train.select("features", "label", fold_column(folds).alias("fold")).cache()
+    train = counted(prepared, prepared.train.withColumn("fold", fold_column(folds)), "fold").cache()
     try:
-        cv_model = cv.fit(train)
+        cv_model = cv.fit(in_few_parts(train))
     finally:
         train.unpersist()
     full_pipeline(prepared, cv_model.bestModel).save(save_path)
-    test_auc = roc_auc(score(cv_model.bestModel, prepared.test), "probability").first()["auc"]
+    tested = score(cv_model.bestModel, counted(prepared, prepared.test), keep=("weight",))
+    test_auc = roc_auc(tested, "probability", weight="weight").first()["auc"]
     metrics = list(cv_model.avgMetrics)
     best_i = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
     rows = []

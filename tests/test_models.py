@@ -11,8 +11,9 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClass
 from pyspark.sql import functions as F
 
 from blotter.ml.calibration import calibrated_probabilities
-from blotter.ml.features import model_rows
-from blotter.ml.models import full_pipeline, score, tune_forest
+from blotter.ml.evaluation import confusion_cells, roc_auc
+from blotter.ml.features import Prepared, counted, model_rows
+from blotter.ml.models import fit, full_pipeline, score, test_metrics as held_out_metrics, tune_forest
 from blotter.sources.tables import read_table
 from blotter.plans import models
 
@@ -84,6 +85,23 @@ def test_saved_model_scores_every_known_row(spark, sf001):
     assert scored.filter((F.col("probability") > 0.5) != (F.col("prediction") == 1.0)).count() == 0
 
 
+def test_a_longer_table_weighs_more_but_trains_on_no_more_rows(spark, sf001):
+    once = models.prepared(spark, sf001)
+    thrice = Prepared(once.pipeline, once.rows.union(once.rows).union(once.rows))
+    totals = lambda prep: counted(prep, prep.train).agg(F.count("*"), F.sum("weight")).first()
+    combinations, rows = totals(once)
+    assert rows == once.train.count() > combinations == once.train.select("features", "label").distinct().count()
+    assert totals(thrice) == (combinations, 3 * rows)
+
+
+def test_metrics_of_counted_rows_are_those_of_single_rows(spark, sf001):
+    prep = models.prepared(spark, sf001)
+    fitted = fit(prep, "logistic_regression")
+    found, single = held_out_metrics(fitted, prep).first(), score(fitted.model, prep.test)
+    assert [found[c] for c in ("tn", "fp", "fn", "tp")] == list(confusion_cells(single).first())
+    assert abs(found.auc - roc_auc(single, "probability").first().auc) < 1e-12
+
+
 def test_tuning_reports_one_best_setting(spark, sf001):
     prep = models.prepared(spark, sf001)
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/tuned"
