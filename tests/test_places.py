@@ -6,12 +6,13 @@ import random
 from math import erfc, sqrt
 from statistics import mean, pstdev
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from blotter.operators.asof import latest_before
 from blotter.operators.clusters import density_clusters
 from blotter.operators.hotspots import neighbourhood_scores, significant
-from blotter.operators.sequences import recurring_orders
+from blotter.operators.sequences import _orders, recurring_orders
 
 
 def clusters_by_hand(events: list[tuple], distance: int, span: int, least: int) -> dict[int, tuple[int, bool]]:
@@ -88,3 +89,11 @@ def test_recurring_orders_equal_those_of_all_triples(spark):
             times[order] = times.get(order, 0) + 1
     found = recurring_orders(spark.createDataFrame(events, "group string, kind string, t long"), 50).collect()
     assert {tuple(r)[:3]: r["groups"] for r in found} == {o: n for o, n in times.items() if n >= 2}
+
+
+def test_orders_are_handed_on_before_they_pile_up():
+    events = [(group, 0, t, [kind], True) for group in range(50) for t, kind in enumerate("ABC")]
+    table = pd.DataFrame(events, columns=["_group", "_piece", "t", "kinds", "new"])
+    found = list(_orders(iter([table]), 10, rows=8))
+    assert sum(map(len, found)) == 50 * 4  # AB, AC, BC and ABC
+    assert max(map(len, found)) == 8
