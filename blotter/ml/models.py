@@ -1,8 +1,9 @@
 """The three arrest classifiers, their comparison, tuning and saved-model scoring.
 
 The features have few different values together (districts, offence types, hours and the
-domestic flag), so models fit on each combination once, weighted by its number of rows: a
-longer table makes the weights larger, not the fit longer. These rows are cached while a
+domestic flag), so trees grow on each combination once, weighted by its number of rows: a
+longer table makes the weights larger, not the fit longer. Logistic regression reads single
+rows, as its regularisation depends on how they are weighted. Training rows are cached while a
 model fits and released afterwards; iterative learners checkpoint to the session's shared
 folder so that a lost executor does not replay their whole lineage.
 """
@@ -27,7 +28,7 @@ MODEL_NAMES = ("logistic_regression", "random_forest", "boosted_trees")
 
 
 def logistic(prepared: Prepared) -> LogisticRegression:
-    return LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=100, regParam=0.01)
+    return LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
 
 
 def forest(prepared: Prepared, num_trees: int = 100, max_depth: int = 5) -> RandomForestClassifier:
@@ -68,11 +69,12 @@ class Fitted:
 
 def fit(prepared: Prepared, name: str) -> Fitted:
     """Fit one named classifier on the training rows, timing the fit."""
-    train = counted(prepared, prepared.train).cache()
+    single = name == "logistic_regression"
+    train = (prepared.train.select("features", "label") if single else counted(prepared, prepared.train)).cache()
     try:
-        few = in_few_parts(train)
+        rows = train if single else in_few_parts(train)
         started = time.perf_counter()
-        model = ESTIMATORS[name](prepared).fit(few)
+        model = ESTIMATORS[name](prepared).fit(rows)
         return Fitted(name, model, time.perf_counter() - started)
     finally:
         train.unpersist()
