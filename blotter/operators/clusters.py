@@ -7,8 +7,9 @@ and a core's other neighbours belong to it.
 Space is cut into cells and time into spans so small that all events of one kind in a cell
 and span are neighbours. A full cell therefore needs no comparison: all its events are core
 and in one cluster. Only the few events of thin cells are compared with those around, and
-clusters of different cells are joined by places and their first and last times, of which a
-cell has no more however many events happen there.
+of their neighbours only the number is kept. All cores of a cell are in one cluster, so
+clusters are joined cell by cell, by places and their first and last times: more events in
+the same cells make no more links.
 """
 
 from __future__ import annotations
@@ -16,22 +17,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.components import connected
-from blotter.session import use_shared_checkpoints
+from blotter.operators.components import connected_by_area
+from blotter.operators.nearby import BLOCK, in_block, in_reach
+from blotter.session import kept
 
 CELL = ["kind", "cx", "cy", "span"]
-# Coarser cells, as wide as the distance: neighbours lie in the same or in adjacent ones.
-BLOCK = ["kind", "bx", "by", "span"]
-
-
-def _around(half: bool = False):
-    """The blocks whose events may be neighbours of those in a row's block; with ``half``,
-    one of each two blocks that lie around each other, and the block itself."""
-    steps = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
-    return F.inline(F.array(*[
-        F.struct((F.col("bx") + i).alias("bx"), (F.col("by") + j).alias("by"), (F.col("span") + k).alias("span"))
-        for i, j, k in steps if not half or (i, j, k) >= (0, 0, 0)
-    ]))
+# Blocks in each direction whose cells are joined in one task; they have no more links however many events happen.
+AREA = 4
 
 
 def density_clusters(events: DataFrame, distance: int, span: int, least: int) -> DataFrame:
@@ -39,38 +31,41 @@ def density_clusters(events: DataFrame, distance: int, span: int, least: int) ->
 
     ``events`` has id (unique), kind, x, y (finite) and t (whole seconds); kind may be null.
     ``least`` is the number of neighbours, without itself, that make an event core."""
-    use_shared_checkpoints(events.sparkSession)
     side = int(distance / 2**0.5)  # the diagonal of a cell is no longer than the distance
-    floor = lambda c, by: F.floor(F.col(c) / by).cast("long")
-    placed = events.select(
-        "id", "kind", "x", "y", "t", floor("x", side).alias("cx"), floor("y", side).alias("cy"),
-        floor("x", distance).alias("bx"), floor("y", distance).alias("by"), floor("t", span).alias("span"),
-    )
+    cell = {"cx": F.floor(F.col("x") / side), "cy": F.floor(F.col("y") / side), "span": F.floor(F.col("t") / span)}
     # A null kind is one of its own.
-    placed = placed.withColumn("kind", F.coalesce(F.concat(F.lit("="), "kind"), F.lit(""))).checkpoint()
+    kind = F.coalesce(F.concat(F.lit("="), "kind"), F.lit("")).alias("kind")
+    placed = kept(events.select("id", kind, "x", "y", "t"), "placed-events").withColumns(cell)
     full = placed.groupBy(*CELL).count().filter(F.col("count") > least).select(*CELL, F.lit(True).alias("full"))
-    marked = placed.join(full, CELL, "left")
+    marked = kept(placed.join(full, CELL, "left").select("id", "kind", "x", "y", "t", "full"), "marked-events")
 
     near = (F.pow(F.col("x") - F.col("_x"), 2) + F.pow(F.col("y") - F.col("_y"), 2)) <= distance**2
-    few = marked.filter("full is null").select("id", "kind", "x", "y", "t", _around())
-    others = marked.select(*BLOCK, F.col("id").alias("_id"), F.col("x").alias("_x"), F.col("y").alias("_y"), F.col("t").alias("_t"))
-    met = few.join(others, BLOCK).filter(near & (F.abs(F.col("t") - F.col("_t")) <= span) & (F.col("id") != F.col("_id")))
-    pairs = met.select("id", F.col("_id").alias("other")).checkpoint()
-    dense = pairs.groupBy("id").count().filter(F.col("count") >= least).select("id", F.lit(True).alias("dense"))
-    cores = marked.join(dense, "id", "left").filter("full or dense").drop("full", "dense").checkpoint()
+    close = near & (F.abs(F.col("t") - F.col("_t")) <= span)
+    renamed = {c: f"_{c}" for c in ("id", "x", "y", "t")}
+    few = marked.filter("full is null").drop("full")
+    met = in_reach(few, distance, span).join(in_block(marked.drop("full"), distance, span).withColumnsRenamed(renamed), ["kind", *BLOCK])
+    dense = met.filter(close & (F.col("id") != F.col("_id"))).groupBy("id").count().filter(F.col("count") >= least).select("id", F.lit(True).alias("dense"))
+    told = kept(few.join(dense, "id", "left"), "compared-events")
 
-    places = cores.groupBy(*BLOCK, "x", "y").agg(F.min("id").alias("id"), F.min("t").alias("first"), F.max("t").alias("last"))
-    inside = cores.groupBy(*CELL).agg(F.min("id").alias("lowest"))
-    own = cores.join(inside, CELL).select(F.col("id").alias("a"), F.col("lowest").alias("b"))
-    here = places.select("id", "kind", "x", "y", "first", "last", _around(half=True))
-    there = places.select(*BLOCK, F.col("id").alias("_id"), F.col("x").alias("_x"), F.col("y").alias("_y"), F.col("first").alias("_first"), F.col("last").alias("_last"))
+    cores = marked.filter("full").drop("full").unionByName(told.filter("dense").drop("dense")).withColumns(cell)
+    lowest = cores.groupBy(*CELL).agg(F.min("id").alias("lowest"))
+    cores = kept(cores.join(lowest, CELL).select("id", "kind", "x", "y", "t", "span", "lowest"), "core-events")
+    places = cores.groupBy("kind", "span", "lowest", "x", "y").agg(F.min("t").alias("t"), F.max("t").alias("last"))
+    there = in_block(places, distance, span).select("kind", *BLOCK, *[F.col(c).alias(f"_{c}") for c in ("span", "lowest", "x", "y", "t")])
     # In one span all times are close; in the next, the last of one and the first of the other decide.
-    gap = F.greatest(F.col("_first") - F.col("last"), F.col("first") - F.col("_last"))
-    across = here.join(there, BLOCK).filter(near & (gap <= span)).select(F.col("id").alias("a"), F.col("_id").alias("b"))
-    clusters = connected(own.unionByName(across))
-    member = cores.join(clusters, cores["id"] == clusters["node"], "left").select("id", F.coalesce("component", "id").alias("cluster"), F.lit(True).alias("core")).checkpoint()
+    here = in_reach(places.withColumn("t", F.col("last")), distance, span, back=False)
+    later = (F.col("_span") > F.col("span")) & (F.col("_t") - F.col("last") <= span)
+    beside = (F.col("_span") == F.col("span")) & (F.col("_lowest") > F.col("lowest"))
+    across = here.join(there, ["kind", *BLOCK]).filter(near & (later | beside))
+    areas = [F.floor(F.col(c) / AREA).alias(c) for c in BLOCK]
+    clusters = connected_by_area(across.select("kind", *areas, F.col("lowest").alias("a"), F.col("_lowest").alias("b")), "kind", *BLOCK)
+    member = kept(
+        cores.join(clusters, cores["lowest"] == clusters["node"], "left").select("id", F.coalesce("component", "lowest").alias("cluster"), "kind", "x", "y", "t"),
+        "clustered-events",
+    )
 
-    joining = pairs.join(cores.select("id"), "id", "left_anti").join(member.select(F.col("id").alias("other"), "cluster"), "other")
-    border = joining.groupBy("id").agg(F.min("cluster").alias("cluster")).withColumn("core", F.lit(False))
-    kind = F.when(F.col("kind") != "", F.substring("kind", 2, 1 << 30)).alias("kind")
-    return member.unionByName(border).join(placed.select("id", "kind"), "id").select("id", "cluster", kind, "core")
+    others = in_block(member, distance, span).withColumnsRenamed(renamed)
+    joining = in_reach(told.filter("dense is null").drop("dense"), distance, span).join(others, ["kind", *BLOCK]).filter(close)
+    border = joining.groupBy("id", "kind").agg(F.min("cluster").alias("cluster")).withColumn("core", F.lit(False))
+    found = member.select("id", "kind", "cluster", F.lit(True).alias("core")).unionByName(border)
+    return found.select("id", "cluster", F.when(F.col("kind") != "", F.substring("kind", 2, 1 << 30)).alias("kind"), "core")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -40,3 +40,10 @@ def use_shared_checkpoints(spark: SparkSession) -> None:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared root for one run of one job."""
     return f"{shared_root(spark)}/blotter/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def kept(table: DataFrame, name: str) -> DataFrame:
+    """``table`` written to the shared folder and read back, so that later steps don't repeat it."""
+    path = fresh_path(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from blotter.operators.asof import latest_before
 from blotter.operators.clusters import density_clusters
+from blotter.operators.components import connected_by_area
 from blotter.operators.hotspots import neighbourhood_scores, significant
+from blotter.operators.nearby import BLOCK, in_block, in_reach
 from blotter.operators.sequences import _orders, recurring_orders
 
 
@@ -43,6 +45,25 @@ def test_clusters_equal_those_of_all_pairs(spark):
     assert density_clusters(table.limit(0), 1000, 100, 2).count() == 0
 
 
+def test_events_meet_all_near_them_with_few_copies(spark):
+    rng = random.Random(4)
+    rows = [(i, float(rng.randrange(-9000, 9000)), float(rng.randrange(9000)), rng.randrange(900)) for i in range(600)]
+    rows += [(1000 + i, 4000.0 * i, 3000.0 + 1000 * (i % 2), 400 * i - i % 2) for i in range(9)]  # on the edges of blocks
+    events = spark.createDataFrame(rows, "id long, x double, y double, t long")
+    reach = in_reach(events, 1000, 100)
+    assert reach.count() <= 5 * len(rows)
+    met = reach.join(in_block(events, 1000, 100).withColumnsRenamed({c: f"_{c}" for c in ("id", "x", "y", "t")}), BLOCK)
+    close = met.filter("pow(x - _x, 2) + pow(y - _y, 2) <= 1000000 and abs(t - _t) <= 100").select("id", "_id").collect()
+    expected = {(a[0], b[0]) for a in rows for b in rows if (a[1] - b[1]) ** 2 + (a[2] - b[2]) ** 2 <= 1000**2 and abs(a[3] - b[3]) <= 100}
+    assert len(close) == len(expected) and {tuple(r) for r in close} == expected
+
+
+def test_components_reach_over_areas(spark):
+    links = [(i // 5, i + 1, i) for i in range(23)] + [(7, 40, 41), (7, 41, 42), (8, 50, 50), (9, 60, 42), (9, 60, 42)]
+    found = connected_by_area(spark.createDataFrame(links, "area long, a long, b long"), "area").collect()
+    assert {tuple(r) for r in found} == {(i, 0) for i in range(1, 24)} | {(41, 40), (42, 40), (60, 40)} and len(found) == 26
+
+
 def test_hotspots_equal_the_formula(spark):
     rng = random.Random(2)
     cells = {(x, y): rng.randrange(1, 5) for x in range(-6, 12) for y in range(12) if rng.random() < 0.7} | {(3, 3): 40, (4, 3): 35}
