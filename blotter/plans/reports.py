@@ -12,9 +12,10 @@ from blotter.functions.text import drop_trailing_cr, strip_ws
 from blotter.functions.timestamps import parse_us_timestamp, seconds, year_token
 from blotter.operators.distinct_counts import daily_sketches, distinct_in_last_days
 from blotter.operators.materialize import materialize
-from blotter.operators.versions import latest_versions
+from blotter.operators.nearby import BLOCK, in_block, in_reach
+from blotter.plans.incidents import dated_incidents
 from blotter.plans.sqltext import parse_ts
-from blotter.session import fresh_path
+from blotter.session import fresh_path, kept
 from blotter.sources.exports import FULL, LAYOUT_FIELDS, LOCATION_HEADER, of_layout, raw_field, split_raw
 from blotter.sources.tables import EXPORT_LINES, RECORDS, read_table
 
@@ -78,15 +79,15 @@ def near_repeats(spark: SparkSession, root: str) -> DataFrame:
 
     Two incidents in one grid cell are always close enough, so the time of the one before
     decides there without comparing pairs. Only incidents without such a forerunner, at
-    most a few per cell and fortnight, are compared with those of the cells around."""
-    latest = latest_versions(read_table(spark, root, RECORDS).select("id", "updated_on", "primary_type", "x_coordinate", "y_coordinate", "date_text"))
-    timed = latest.select(
+    most a few per cell and fortnight, are compared with those around."""
+    dated = dated_incidents(spark, root, "primary_type", "x_coordinate", "y_coordinate")
+    timed = dated.select(
         F.coalesce(F.concat(F.lit("="), "primary_type"), F.lit("")).alias("kind"), F.col("x_coordinate").cast("double").alias("x"),
-        F.col("y_coordinate").cast("double").alias("y"), seconds(parse_us_timestamp("date_text")).alias("t"),
+        F.col("y_coordinate").cast("double").alias("y"), seconds("occurred").alias("t"),
     )
     finite = lambda c: F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf"))
-    spots = timed.filter(finite("x") & finite("y") & F.col("t").isNotNull()).groupBy("kind", "x", "y", "t").agg(F.count("*").alias("n"))
-    spots = spots.select(
+    spots = timed.filter(finite("x") & finite("y")).groupBy("kind", "x", "y", "t").agg(F.count("*").alias("n"))
+    spots = kept(spots, "incident-spots").select(
         "*", F.floor(F.col("x") / CELL).alias("cx"), F.floor(F.col("y") / CELL).alias("cy"), F.floor(F.col("t") / REPEAT_SECONDS).alias("span")
     )
     # Each time also stands in the next fortnight's group, as history.
@@ -96,18 +97,15 @@ def near_repeats(spark: SparkSession, root: str) -> DataFrame:
     followed = history.withColumn("_before", before).filter("at = span").select(
         "kind", "cx", "cy", "t", F.coalesce(F.col("t") - F.col("_before") <= REPEAT_SECONDS, F.lit(False)).alias("inside")
     )
-    marked = spots.join(followed, ["kind", "cx", "cy", "t"])
-    reach = -(-REPEAT_DISTANCE // CELL)
-    around = F.array(*[F.struct((F.col("cx") + i).alias("cx"), (F.col("cy") + j).alias("cy"), (F.col("span") - k).alias("span"))
-                       for i in range(-reach, reach + 1) for j in range(-reach, reach + 1) for k in (0, 1) if i or j])
-    open_ones = marked.filter("not inside").select("kind", "x", "y", "t", F.explode(around).alias("_c")).select("kind", "x", "y", "t", "_c.*")
-    earlier = spots.select("kind", "cx", "cy", "span", F.col("x").alias("_x"), F.col("y").alias("_y"), F.col("t").alias("_t"))
+    marked = kept(spots.join(followed, ["kind", "cx", "cy", "t"]).select("kind", "x", "y", "t", "n", "inside"), "followed-incidents")
+    earlier = in_block(marked, REPEAT_DISTANCE, REPEAT_SECONDS).select("kind", *BLOCK, F.col("x").alias("_x"), F.col("y").alias("_y"), F.col("t").alias("_t"))
     close = (F.col("_t") < F.col("t")) & (F.col("t") - F.col("_t") <= REPEAT_SECONDS)
     close &= F.pow(F.col("x") - F.col("_x"), 2) + F.pow(F.col("y") - F.col("_y"), 2) <= REPEAT_DISTANCE**2
-    outside = open_ones.join(earlier, ["kind", "cx", "cy", "span"]).filter(close).select("kind", "x", "y", "t").distinct()
-    result = marked.join(outside.withColumn("outside", F.lit(True)), ["kind", "x", "y", "t"], "left")
-    repeats = F.sum(F.when(F.col("inside") | F.col("outside"), F.col("n")).otherwise(0))
-    per_kind = result.groupBy("kind").agg(F.sum("n").alias("incidents"), repeats.alias("near_repeats"))
+    open_ones = in_reach(marked.filter("not inside").drop("inside"), REPEAT_DISTANCE, REPEAT_SECONDS, ahead=False)
+    outside = open_ones.join(earlier, ["kind", *BLOCK]).filter(close).select("kind", "x", "y", "t", "n").distinct()
+    repeats = marked.select("kind", "n", F.when(F.col("inside"), F.col("n")).otherwise(0).alias("again"))
+    repeats = repeats.unionByName(outside.select("kind", F.lit(0).alias("n"), F.col("n").alias("again")))
+    per_kind = repeats.groupBy("kind").agg(F.sum("n").alias("incidents"), F.sum("again").alias("near_repeats"))
     return per_kind.select(
         F.when(F.col("kind") != "", F.substring("kind", 2, 1 << 30)).alias("primary_type"), "incidents", "near_repeats",
         (F.col("near_repeats") * 100.0 / F.col("incidents")).alias("near_repeat_pct"),

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from blotter.plans.reports import reconcile_methods
+from datetime import datetime
+
+from blotter.plans.reports import near_repeats, reconcile_methods
 
 
 def line(place: str, date: str = "01/05/2020 01:00:00 AM", year: str = "2020") -> str:
@@ -22,3 +24,15 @@ def test_methods_differ_where_text_is_quoted(spark):
         ("location", "STREET"): (3, 2, False), ("location", " STREET"): (0, 1, False), ("location", '"HOTEL'): (1, 0, False),
         ("location", "HOTEL, MOTEL"): (0, 1, False), ("location", "ALLEY"): (1, 0, False), ("year", "2020"): (6, 5, False),
     }
+
+
+def test_near_repeats_of_hand_worked_incidents(spark, tmp_path):
+    # Incidents made up for the test: kind, place and day of March 2020.
+    incidents = [
+        ("A", 3990.0, 0.0, 1), ("A", 4990.0, 0.0, 15), ("A", 5991.0, 0.0, 16), ("A", 4990.0, 1000.5, 16),  # 14 days and 1,000 units, then more
+        ("B", 0.0, 0.0, 1), ("B", 0.0, 0.0, 1), ("B", -5.0, 0.0, 2), ("B", -5.0, 0.0, 2), ("B", -5.0, 0.0, 17), ("C", 0.0, 0.0, 3), ("C", None, 0.0, 4),
+    ]
+    rows = [(i, datetime(2021, 1, 1), k, x, y, f"03/{d:02d}/2020 01:00:00 AM") for i, (k, x, y, d) in enumerate(incidents)]
+    table = spark.createDataFrame(rows, "id long, updated_on timestamp, primary_type string, x_coordinate double, y_coordinate double, date_text string")
+    table.write.parquet(f"{tmp_path}/crime_records.parquet")
+    assert {tuple(r)[:3] for r in near_repeats(spark, str(tmp_path)).collect()} == {("A", 4, 1), ("B", 5, 2), ("C", 1, 0)}
