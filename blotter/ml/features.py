@@ -22,6 +22,8 @@ from blotter.functions.timestamps import parse_us_timestamp
 from blotter.operators.materialize import materialize
 
 FEATURES = ["district", "crime_index", "hour", "domestic_index"]
+# The columns of a model row that its features are made of.
+INPUTS = ["district", "primary_type", "hour", "domestic_text"]
 SPLIT_SEED = 42
 # A row trains when the first four hex digits of md5('split:<seed>:<id>') are below this:
 # 0xcccd / 0x10000 = 0.8 of the ids in expectation.

@@ -17,11 +17,12 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.ml.evaluation import class1_probability, confusion_cells, metrics_from_cells, roc_auc
-from blotter.ml.features import FEATURES, Prepared, counted, in_few_parts, max_bins
+from blotter.ml.features import FEATURES, INPUTS, Prepared, counted, in_few_parts, max_bins
+from blotter.session import kept
 
 SEED = 42
 MODEL_NAMES = ("logistic_regression", "random_forest", "boosted_trees")
@@ -80,6 +81,10 @@ def fit(prepared: Prepared, name: str) -> Fitted:
         train.unpersist()
 
 
+def _prediction(probability: Column) -> Column:
+    return F.when(probability > 0.5, 1.0).otherwise(0.0).alias("prediction")
+
+
 def score(model, rows: DataFrame, keep: tuple[str, ...] = ("id", "updated_on")) -> DataFrame:
     """The columns ``keep``, label, class-1 probability and the prediction (1.0 above 0.5)."""
     scored = model.transform(rows)
@@ -88,10 +93,19 @@ def score(model, rows: DataFrame, keep: tuple[str, ...] = ("id", "updated_on"))
         *keep,
         "label",
         p.alias("probability"),
-        F.when(p > 0.5, 1.0).otherwise(0.0).alias("prediction"),
+        _prediction(p),
     )
 
 
+def score_rows(pipeline: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``score`` of single rows by a model with its feature stages. Many rows share their
+    features, so each combination of ``INPUTS`` is scored once and joined to its rows; those that
+    the feature stages skip are left out."""
+    scored = pipeline.transform(rows.select(*INPUTS).distinct()).select(*INPUTS, class1_probability("probability").alias("probability"))
+    found = rows.select("id", "updated_on", "label", *INPUTS).join(kept(scored, "scores"), INPUTS)
+    return found.select("id", "updated_on", "label", "probability", _prediction(F.col("probability")))
+
+
 def test_metrics(fitted: Fitted, prepared: Prepared) -> DataFrame:
     """One row of held-out metrics for a fitted model."""
     scored = score(fitted.model, counted(prepared, prepared.test), keep=("weight",))
@@ -155,7 +169,7 @@ def compare_models(
 
 def score_with_saved(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
     """Load a saved model and score raw model rows with it."""
-    return score(PipelineModel.load(path), rows)
+    return score_rows(PipelineModel.load(path), rows)
 
 
 FOREST_GRID = {"num_trees": (50, 100, 200), "max_depth": (3, 5, 10)}

@@ -22,8 +22,9 @@ from blotter.ml.models import (
     Fitted,
     compare_models,
     fit,
+    full_pipeline,
     importances,
-    score,
+    score_rows,
     score_with_saved,
     tune_forest,
 )
@@ -204,7 +205,7 @@ def type_rate_classification_metrics(spark: SparkSession, root: str) -> DataFram
 
 def _fit_and_score(spark: SparkSession, root: str, name: str) -> DataFrame:
     prep = prepared(spark, root)
-    return score(fit(prep, name).model, prep.test)
+    return score_rows(full_pipeline(prep, fit(prep, name).model), prep.test)
 
 
 def fit_logistic_arrest(spark: SparkSession, root: str) -> DataFrame:

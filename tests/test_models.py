@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from blotter.ml.calibration import calibrated_probabilities
 from blotter.ml.evaluation import confusion_cells, roc_auc
 from blotter.ml.features import Prepared, counted, model_rows
-from blotter.ml.models import fit, full_pipeline, score, test_metrics as held_out_metrics, tune_forest
+from blotter.ml.models import fit, full_pipeline, score, score_rows, test_metrics as held_out_metrics, tune_forest
 from blotter.sources.tables import read_table
 from blotter.plans import models
 
@@ -78,6 +78,25 @@ def test_reloaded_model_scores_identically(spark, sf001):
     assert after.count() == before.count() > 0
 
 
+def test_rows_with_equal_features_are_scored_once(spark, sf001):
+    prep = models.prepared(spark, sf001)
+    pipeline = full_pipeline(prep, fit(prep, "random_forest").model)
+    # Made-up rows: a repeated one, one of a type never seen and one without a type.
+    rows = "id long, updated_on timestamp, primary_type string, domestic_text string, district double, hour double, label int"
+    odd = [(1, None, "THEFT", "false", 1.0, 2.0, 0)] * 2 + [(2, None, "NEVER SEEN", "false", 1.0, 2.0, 0), (3, None, None, "false", 1.0, 2.0, 1)]
+    raw = prep.test.select(*[c.split()[0] for c in rows.split(", ")]).union(spark.createDataFrame(odd, rows))
+    seen = []
+
+    class Counting:
+        def transform(self, given):
+            seen.append(given.count())
+            return pipeline.transform(given)
+
+    found, single = score_rows(Counting(), raw), score(pipeline, raw)
+    assert found.exceptAll(single).count() == single.exceptAll(found).count() == 0
+    assert found.count() == prep.test.count() + 2 > sum(seen)
+
+
 def test_saved_model_scores_every_known_row(spark, sf001):
     scored = models.saved_model_scoring_job(spark, sf001)
     rows = models.prepared(spark, sf001).rows.count()
