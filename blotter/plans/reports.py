near_repeat_incidents_job: find followed incidents with one window

Symptom: near_repeat_incidents_job shuffled 437 MB for a 70 MB table of 1.6 million rows.
Evidence: to mark incidents that follow another in their grid cell, the job made times distinct, copied each into two fortnights, ran a window over the copies and joined the result back to the incidents. That took four of its ten shuffles and a second table on disk.
Fix: one window over each cell and four weeks marks the incidents directly. Rows are moved by cell before the cell's numbers are added to them.
Effect: at 1 GB of input CPU 888 -> 571 s, shuffle 4.31 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 0.79 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 453 -> 419 MB; at 6 GB of input CPU 3322 -> 2533 s, shuffle 24.20 -> 14.84 GB, spill 0.00 -> 0.00 GB, read 7.63 -> 4.68 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 839 -> 470 MB; with hot keys, at 1 GB of input CPU 813 -> 681 s, shuffle 4.31 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 0.79 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 453 -> 419 MB.

@@ -73,6 +73,18 @@ FROM usable LEFT JOIN again USING (k) GROUP BY p
 """
 
 
+def followed_in_cell(spots: DataFrame) -> DataFrame:
+    """``spots`` (kind, x, y, t) with inside: whether one of the kind lies in the same grid
+    cell, earlier by at most the repeat time.
+
+    Time is cut into slices of two repeat times, so that a busy cell is no single group. The
+    first of a slice doesn't see the slice before: it counts as not followed here. Rows are
+    moved by cell before the window adds the cell's numbers to them, so these don't travel."""
+    cell = [F.floor(F.col("x") / CELL), F.floor(F.col("y") / CELL), F.floor(F.col("t") / (2 * REPEAT_SECONDS))]
+    earlier = Window.partitionBy("kind", *cell).orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
+    return spots.repartition("kind", *cell).withColumn("inside", F.coalesce(F.col("t") - F.max("t").over(earlier) <= REPEAT_SECONDS, F.lit(False)))
+
+
 def near_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Per offence type, the incidents that follow an earlier one of that type within 14
     days and 1,000 coordinate units.
@@ -87,17 +99,7 @@ def near_repeats(spark: SparkSession, root: str) -> DataFrame:
     )
     finite = lambda c: F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf"))
     spots = timed.filter(finite("x") & finite("y")).groupBy("kind", "x", "y", "t").agg(F.count("*").alias("n"))
-    spots = kept(spots, "incident-spots").select(
-        "*", F.floor(F.col("x") / CELL).alias("cx"), F.floor(F.col("y") / CELL).alias("cy"), F.floor(F.col("t") / REPEAT_SECONDS).alias("span")
-    )
-    # Each time also stands in the next fortnight's group, as history.
-    moments = spots.select("kind", "cx", "cy", "t", "span").distinct()
-    history = moments.withColumn("at", F.explode(F.array("span", F.col("span") + 1)))
-    before = F.lag("t").over(Window.partitionBy("kind", "cx", "cy", "at").orderBy("t"))
-    followed = history.withColumn("_before", before).filter("at = span").select(
-        "kind", "cx", "cy", "t", F.coalesce(F.col("t") - F.col("_before") <= REPEAT_SECONDS, F.lit(False)).alias("inside")
-    )
-    marked = kept(spots.join(followed, ["kind", "cx", "cy", "t"]).select("kind", "x", "y", "t", "n", "inside"), "followed-incidents")
+    marked = kept(followed_in_cell(spots), "followed-incidents")
     earlier = in_block(marked, REPEAT_DISTANCE, REPEAT_SECONDS).select("kind", *BLOCK, F.col("x").alias("_x"), F.col("y").alias("_y"), F.col("t").alias("_t"))
     close = (F.col("_t") < F.col("t")) & (F.col("t") - F.col("_t") <= REPEAT_SECONDS)
     close &= F.pow(F.col("x") - F.col("_x"), 2) + F.pow(F.col("y") - F.col("_y"), 2) <= REPEAT_DISTANCE**2
