last_arrest_before_incident: cut only large blocks by time

Symptom: last_arrest_before_incident wrote 183 MB to shuffles and read 251 MB for a 70 MB table of 1.6 million rows.
Evidence: every street block was cut into days, and one row per block and day went through three shuffles to carry the latest arrest on. Two incidents on one block and day are rare, so these were 1.4 million rows for 1.5 million incidents. Revisions were merged and times parsed twice.
Fix: a block is sorted whole, unless it holds over a quarter of an average partition; only such blocks are cut into days. Merged incidents are written once and read by both steps. They are moved before the values to compare are added, and sorted once instead of twice.
Effect: at 1 GB of input CPU 574 -> 531 s, shuffle 1.76 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.71 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 453 -> 235 MB; at 6 GB of input CPU 2306 -> 1820 s, shuffle 9.73 -> 6.52 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 4.27 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 554 -> 370 MB; with hot keys, at 1 GB of input CPU 574 -> 450 s, shuffle 1.65 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.70 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 453 -> 235 MB.

@@ -5,21 +5,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.session import kept
+
+GROUP = ["_absent", "_group"]
+PART = [*GROUP, "_period"]
+
+
+def in_parts(events: DataFrame, group: str, time: str, period: int) -> DataFrame:
+    """``events`` with the part each belongs to: its whole group or, if the group holds over
+    a quarter of what an average shuffle partition gets, the group's events of one period.
+
+    So the list of groups to cut is never longer than four times the number of partitions."""
+    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grouped = events.withColumns({"_absent": F.col(group).isNull(), "_group": F.coalesce(group, F.lit(""))})
+    sizes = grouped.groupBy(*GROUP).agg(F.count("*").alias("_size"))
+    large = sizes.filter(F.col("_size") > events.count() / (4 * partitions)).select(*GROUP, F.lit(True).alias("_cut"))
+    found = grouped.join(F.broadcast(large), GROUP, "left").withColumn("_cut", F.coalesce("_cut", F.lit(False)))
+    return found.withColumn("_period", F.when(F.col("_cut"), F.floor(F.col(time) / period).cast("long")).otherwise(0))
+
 
 def latest_before(events: DataFrame, group: str, time: str, wanted: Column, period: int = 86400) -> DataFrame:
     """``events`` with last_id and last_time: of the events for which ``wanted`` holds, in
     the same group and strictly earlier, the latest; of several at that time the smallest id.
 
     ``events`` has id and whole seconds in ``time``; a null group is one of its own. One
-    running maximum over the time-sorted events of a group and period gives the answer where
-    the period has one; the periods' own maxima, of which a group has few, give it elsewhere.
-    A group that holds a third of all events is thus sorted in as many parts as it has periods."""
-    found = F.when(wanted, F.struct(F.col(time).alias("t"), (-F.col("id")).alias("i")))
-    timed = events.withColumns({"_period": F.floor(F.col(time) / period).cast("long"), "_found": found, "_absent": F.col(group).isNull(), "_group": F.coalesce(group, F.lit(""))})
-    keys = ["_absent", "_group", "_period"]
-    earlier = Window.partitionBy(*keys[:2]).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
-    periods = timed.groupBy(*keys).agg(F.max("_found").alias("_most")).select(*keys, F.max("_most").over(earlier).alias("_carried"))
-    within = Window.partitionBy(*keys).orderBy(time).rangeBetween(Window.unboundedPreceding, -1)
-    last = F.coalesce(F.max("_found").over(within), "_carried")
-    joined = timed.join(periods, keys).withColumn("_last", last)
+    running maximum over the time-sorted events of a group gives the answer. Large groups are
+    sorted in as many parts as they have periods; where a period has no answer, the maxima of
+    the group's earlier periods give it."""
+    timed = in_parts(kept(events.withColumn("_wanted", wanted), "timed-events"), group, time, period)
+    found = F.when(F.col("_wanted"), F.struct(F.col(time).alias("t"), (-F.col("id")).alias("i")))
+    earlier = Window.partitionBy(*GROUP).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
+    periods = timed.filter("_cut").groupBy(*PART).agg(F.max(found).alias("_most")).select(*PART, F.max("_most").over(earlier).alias("_carried"))
+    within = Window.partitionBy(*PART).orderBy(time).rangeBetween(Window.unboundedPreceding, -1)
+    # Events are moved before the structs to compare are added, and joined in the order they are sorted in.
+    compared = timed.repartition(*PART).withColumn("_own", F.max(found).over(within))
+    joined = compared.join(periods, PART, "left").withColumn("_last", F.coalesce("_own", "_carried"))
     return joined.select(*events.columns, (-F.col("_last.i")).alias("last_id"), F.col("_last.t").alias("last_time"))

@@ -9,7 +9,7 @@ from statistics import mean, pstdev
 import pandas as pd
 from pyspark.sql import functions as F
 
-from blotter.operators.asof import latest_before
+from blotter.operators.asof import in_parts, latest_before
 from blotter.operators.clusters import density_clusters
 from blotter.operators.components import connected_by_area
 from blotter.operators.hotspots import neighbourhood_scores, significant
@@ -95,6 +95,29 @@ def test_latest_arrest_strictly_before(spark):
     assert found == {1: (None, None), 2: (None, None), 3: (None, None), 4: first, 5: first, 6: first, 7: (6, 900_000), 8: (None, None), 9: (None, None), 10: (9, 5), 11: (None, None)}
 
 
+def test_only_large_groups_are_cut_by_time(spark):
+    events = spark.createDataFrame([("large", 10 * i) for i in range(900)] + [(None, 10 * i) for i in range(90)] + [(f"{i % 10}", 1000 * i) for i in range(50)], "block string, t long")
+    parts = {(r["block"], r["_period"]) for r in in_parts(events, "block", "t", 1000).collect()}
+    assert parts == {("large", i) for i in range(9)} | {(None, 0)} | {(f"{i}", 0) for i in range(10)}
+    assert in_parts(events, "block", "t", 10).filter("block is null").select("_period").distinct().count() == 90
+
+
+def test_latest_before_equals_that_of_all_pairs(spark):
+    rng = random.Random(5)
+    group = lambda: rng.choice(["a"] * 12 + ["b", "c", "", None, *"defghijklmnop"])
+    events = [(i, group(), rng.randrange(-300, 900), rng.choice([True, False, False, None])) for i in range(600)]
+    events += events[:20]
+    expected = {}
+    for i, block, t, _ in events:
+        earlier = [(s, -j) for j, other, s, wanted in events if wanted and other == block and s < t]
+        expected[i] = (-max(earlier)[1], max(earlier)[0]) if earlier else (None, None)
+    table = spark.createDataFrame(events, "id long, block string, t long, arrest boolean")
+    found = latest_before(table, "block", "t", F.col("arrest"), period=50).collect()
+    assert sorted(r["id"] for r in found) == sorted(e[0] for e in events)
+    assert {r["id"]: (r["last_id"], r["last_time"]) for r in found} == expected
+    assert latest_before(table.limit(0), "block", "t", F.col("arrest")).count() == 0
+
+
 def test_recurring_orders_equal_those_of_all_triples(spark):
     rng = random.Random(3)
     events = [(rng.choice("abcdefgh"), rng.choice("TBRW"), rng.randrange(4000)) for _ in range(260)] + [("a", "T", 5000 + 3 * i) for i in range(200)]
